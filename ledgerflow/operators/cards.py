@@ -268,3 +268,131 @@ def canceled_status_mismatch(cards: DataFrame, instances: DataFrame) -> DataFram
         in_rule.alias("in_canceled_cards"),
         "latest_reason",
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the operators above with it.
+
+MILESTONES_CTE = """
+first_instance AS (
+    SELECT card_id, id AS instance_id FROM (
+        SELECT card_id, id,
+               row_number() OVER (PARTITION BY card_id ORDER BY creation_date, id) AS rn
+        FROM card_instance) WHERE rn = 1
+),
+issued AS (
+    SELECT f.card_id, min(s.creation_date) AS issued_date
+    FROM card_instance_shipping s JOIN first_instance f ON s.card_instance_id = f.instance_id
+    WHERE s.status = 'shipped'
+    GROUP BY f.card_id
+),
+activated AS (
+    SELECT card_id, min(activation_date) AS activation_date FROM card_instance GROUP BY card_id
+),
+used AS (
+    SELECT card_id, min(tx_date) AS first_used_date
+    FROM card_transactions WHERE card_id IS NOT NULL GROUP BY card_id
+),
+milestones AS (
+    SELECT c.id AS card_id, c.creation_date AS ordered_date, i.issued_date,
+           a.activation_date, u.first_used_date
+    FROM card c
+    LEFT JOIN issued i ON i.card_id = c.id
+    LEFT JOIN activated a ON a.card_id = c.id
+    LEFT JOIN used u ON u.card_id = c.id
+)
+"""
+
+CARD_MILESTONES_SQL = f"WITH {MILESTONES_CTE} SELECT * FROM milestones"
+
+SLOW_ADOPTION_CARDS_SQL = f"""
+WITH {MILESTONES_CTE}
+SELECT card_id, activation_date, first_used_date FROM milestones
+WHERE date_diff('day', CAST(issued_date AS DATE), CAST(activation_date AS DATE)) > 3
+  AND date_diff('day', CAST(issued_date AS DATE), CAST(first_used_date AS DATE)) > 10
+"""
+
+LATEST_INSTANCE_CTE = """
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY creation_date DESC, id DESC) AS rn
+        FROM card_instance) WHERE rn = 1
+)
+"""
+
+CANCELED_CARDS_SQL = f"""
+WITH {LATEST_INSTANCE_CTE}
+SELECT card_id, deactivation_date, creation_date,
+       CAST(date_diff('day', CAST(creation_date AS DATE), CAST(deactivation_date AS DATE)) AS INTEGER)
+           AS n_days_active
+FROM latest WHERE deactivation_date IS NOT NULL
+"""
+
+CARD_REPLACEMENTS_SQL = """
+WITH ranked AS (
+    SELECT card_id, id,
+           row_number() OVER (PARTITION BY card_id ORDER BY creation_date, id) AS first_rn,
+           row_number() OVER (PARTITION BY card_id ORDER BY creation_date DESC, id DESC) AS last_rn
+    FROM card_instance
+)
+SELECT card_id, count(*) AS n_instances, count(*) - 1 AS n_replacements,
+       max(id) FILTER (WHERE first_rn = 1) AS first_instance_id,
+       max(id) FILTER (WHERE last_rn = 1) AS latest_instance_id
+FROM ranked GROUP BY card_id
+"""
+
+DEACTIVATION_REASON_COUNTS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY creation_date DESC, id DESC) = 1
+        AS is_latest
+    FROM card_instance
+)
+SELECT deactivation_reason, is_latest, count(*) AS n_instances, count(DISTINCT card_id) AS n_cards
+FROM ranked WHERE deactivation_date IS NOT NULL
+GROUP BY deactivation_reason, is_latest
+"""
+
+DORMANT_CARDS_SQL = f"""
+WITH {MILESTONES_CTE}
+SELECT card_id,
+       CASE WHEN activation_date IS NULL THEN 'never_activated' ELSE 'activated_never_used' END
+           AS category,
+       ordered_date, activation_date
+FROM milestones WHERE activation_date IS NULL OR first_used_date IS NULL
+"""
+
+CARD_LIFECYCLE_COHORTS_SQL = f"""
+WITH {MILESTONES_CTE}
+SELECT CAST(date_trunc('month', ordered_date) AS DATE) AS cohort_month, count(*) AS n_cards,
+       count(issued_date) AS n_issued, count(activation_date) AS n_activated,
+       count(first_used_date) AS n_used
+FROM milestones GROUP BY 1
+"""
+
+CARDS_USED_BEFORE_ACTIVATION_SQL = f"""
+WITH {MILESTONES_CTE},
+early AS (
+    SELECT card_id, activation_date, first_used_date FROM milestones
+    WHERE first_used_date < activation_date
+)
+SELECT e.card_id, e.activation_date, e.first_used_date,
+       count(DISTINCT t.id) FILTER (WHERE t.tx_date < e.activation_date) AS n_before
+FROM early e LEFT JOIN card_transactions t ON t.card_id = e.card_id
+GROUP BY e.card_id, e.activation_date, e.first_used_date
+"""
+
+CANCELED_STATUS_MISMATCH_SQL = f"""
+WITH {LATEST_INSTANCE_CTE},
+rule AS (
+    SELECT card_id, deactivation_date IS NOT NULL AS in_canceled_cards,
+           deactivation_reason AS latest_reason
+    FROM latest
+),
+both_sides AS (
+    SELECT coalesce(c.id, r.card_id) AS card_id, c.status AS card_status,
+           coalesce(r.in_canceled_cards, false) AS in_canceled_cards, r.latest_reason
+    FROM card c FULL OUTER JOIN rule r ON r.card_id = c.id
+)
+SELECT * FROM both_sides
+WHERE coalesce(card_status = 'REQUEST_CANCELED', false) <> in_canceled_cards
+"""

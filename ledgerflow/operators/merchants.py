@@ -159,3 +159,74 @@ def merchant_heavy_hitters(txs: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("n_approx") >= F.col("_total") * share)
         .select("merchant_name", "n_approx")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the operators above with it.
+
+MERCHANT_TX_COUNTS_SQL = """
+SELECT merchant_name, status, count(*) AS n
+FROM (SELECT DISTINCT id, merchant_name, status FROM card_transactions)
+GROUP BY merchant_name, status
+ORDER BY n DESC, merchant_name ASC NULLS FIRST, status ASC NULLS FIRST
+"""
+
+MERCHANT_TX_TOTALS_SQL = """
+SELECT merchant_name, count(DISTINCT id) AS n FROM card_transactions
+GROUP BY merchant_name ORDER BY n DESC, merchant_name ASC NULLS FIRST
+"""
+
+MERCHANT_DECLINE_RATES_SQL = """
+SELECT merchant_name, count(DISTINCT id) AS n_ids,
+       count(DISTINCT id) FILTER (WHERE status = 'declined') AS n_declined,
+       count(DISTINCT id) FILTER (WHERE status = 'declined') / count(DISTINCT id) AS decline_rate
+FROM card_transactions GROUP BY merchant_name
+"""
+
+MERCHANT_DAILY_TX_COUNTS_SQL = """
+SELECT merchant_name, CAST(tx_date AS DATE) AS day, count(DISTINCT id) AS n
+FROM card_transactions WHERE tx_date IS NOT NULL GROUP BY 1, 2
+"""
+
+MERCHANT_STATUS_PIVOT_SQL = """
+SELECT merchant_name,
+       count(*) FILTER (WHERE status = 'completed') AS n_completed,
+       count(*) FILTER (WHERE status = 'pending') AS n_pending,
+       count(*) FILTER (WHERE status = 'declined') AS n_declined,
+       count(*) FILTER (WHERE status = 'refunded') AS n_refunded,
+       count(*) FILTER (WHERE status IS NULL
+                        OR status NOT IN ('completed', 'pending', 'declined', 'refunded')) AS n_other
+FROM (SELECT DISTINCT id, merchant_name, status FROM card_transactions)
+GROUP BY merchant_name
+"""
+
+MERCHANT_TX_COUNTS_ROLLUP_SQL = """
+SELECT 'merchant_status' AS level, merchant_name, status, count(DISTINCT id) AS n
+FROM card_transactions GROUP BY merchant_name, status
+UNION ALL
+SELECT 'merchant', merchant_name, NULL, count(DISTINCT id) FROM card_transactions GROUP BY merchant_name
+UNION ALL
+SELECT 'all', NULL, NULL, count(DISTINCT id) FROM card_transactions
+"""
+
+MERCHANT_NAME_VARIANTS_SQL = r"""
+WITH spellings AS (
+    SELECT merchant_name, count(*) AS n_rows,
+           lower(regexp_replace(regexp_replace(merchant_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+               AS canonical_name
+    FROM card_transactions WHERE merchant_name IS NOT NULL GROUP BY merchant_name
+), shared AS (
+    SELECT canonical_name, count(*) AS n_spellings FROM spellings
+    GROUP BY canonical_name HAVING count(*) >= 2
+)
+SELECT s.canonical_name, s.merchant_name, h.n_spellings, s.n_rows
+FROM spellings s JOIN shared h USING (canonical_name)
+"""
+
+MERCHANT_HEAVY_HITTERS_APPROX_SQL = """
+WITH counts AS (
+    SELECT merchant_name, count(DISTINCT id) AS n FROM card_transactions GROUP BY merchant_name
+), total AS (SELECT sum(n) AS n FROM counts)
+SELECT merchant_name, c.n AS n_approx FROM counts c, total t
+WHERE merchant_name IS NOT NULL AND c.n >= 0.01 * t.n
+"""

@@ -211,3 +211,116 @@ def rate_snapshot_validation(snapshots: DataFrame) -> DataFrame:
         .alias("problem"),
     ).where(F.col("problem").isNotNull())
     return missing.unionByName(bad_values)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the operators above with it.
+
+CARD_ACTIVITY_SUMMARY_SQL = """
+SELECT card_id, count(DISTINCT id) AS n_ids,
+       count(DISTINCT id) FILTER (WHERE status = 'completed') AS n_completed,
+       count(DISTINCT merchant_name) AS n_merchants,
+       min(tx_date) AS first_tx, max(tx_date) AS last_tx
+FROM card_transactions WHERE card_id IS NOT NULL GROUP BY card_id
+"""
+
+STATUS_COMBINATIONS_SQL = """
+SELECT statuses, count(*) AS n_ids, sum(n) AS n_rows FROM (
+    SELECT id, array_to_string(list_sort(list_distinct(list(status))), '|') AS statuses, count(*) AS n
+    FROM card_transactions GROUP BY id)
+GROUP BY statuses
+"""
+
+WEEKLY_ACTIVE_CARDS_SQL = """
+SELECT CAST(date_trunc('week', tx_date) AS DATE) AS week_start,
+       count(DISTINCT card_id) AS n_cards, count(DISTINCT id) AS n_ids
+FROM card_transactions
+WHERE status = 'completed' AND card_id IS NOT NULL AND tx_date IS NOT NULL
+GROUP BY 1
+"""
+
+CONFLICTING_TRANSACTION_IDS_SQL = """
+WITH variants AS (
+    SELECT id, card_id, merchant_name, transaction_amount, transaction_currency, count(*) AS c
+    FROM card_transactions GROUP BY ALL
+), statuses AS (
+    SELECT id, count(DISTINCT status) AS n_statuses FROM card_transactions GROUP BY id
+)
+SELECT v.id, sum(v.c) AS n_rows, count(*) AS n_variants, s.n_statuses
+FROM variants v JOIN statuses s USING (id)
+GROUP BY v.id, s.n_statuses HAVING count(*) > 1
+"""
+
+DUPLICATE_TRANSACTION_ROWS_SQL = """
+SELECT id, card_id, tx_date, merchant_name, status, transaction_amount, transaction_currency,
+       count(*) AS n_copies
+FROM card_transactions GROUP BY ALL HAVING count(*) > 1
+"""
+
+TRANSACTION_VALIDATION_SQL = """
+WITH latest AS (SELECT * FROM rate_snapshots ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1),
+rates AS (
+    SELECT e.key AS symbol FROM (
+        SELECT unnest(map_entries(json_transform(body, '{"rates": "MAP(VARCHAR, DOUBLE)"}').rates)) AS e
+        FROM latest)
+    WHERE e.value IS NOT NULL AND e.value <> 0
+), checked AS (
+    SELECT t.*, CASE
+        WHEN t.card_id IS NULL THEN 'null_card'
+        WHEN NOT EXISTS (SELECT 1 FROM card c WHERE c.id = t.card_id) THEN 'unknown_card'
+        WHEN t.tx_date IS NULL THEN 'null_date'
+        WHEN t.transaction_amount IS NULL THEN 'null_amount'
+        WHEN t.status IS NULL OR t.status NOT IN ('completed', 'pending', 'declined', 'refunded')
+            THEN 'bad_status'
+        WHEN NOT EXISTS (SELECT 1 FROM rates r WHERE r.symbol = t.transaction_currency) THEN 'no_rate'
+    END AS reason
+    FROM card_transactions t
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+CARD_INSTANCE_VALIDATION_SQL = """
+SELECT id, card_id, 'unknown_card' AS rule FROM card_instance i
+    WHERE NOT EXISTS (SELECT 1 FROM card c WHERE c.id = i.card_id)
+UNION ALL SELECT id, card_id, 'activation_before_creation' FROM card_instance
+    WHERE activation_date < creation_date
+UNION ALL SELECT id, card_id, 'deactivation_before_creation' FROM card_instance
+    WHERE deactivation_date < creation_date
+UNION ALL SELECT id, card_id, 'deactivation_before_activation' FROM card_instance
+    WHERE deactivation_date < activation_date
+UNION ALL SELECT id, card_id, 'reason_without_date' FROM card_instance
+    WHERE deactivation_reason IS NOT NULL AND deactivation_date IS NULL
+UNION ALL SELECT id, card_id, 'date_without_reason' FROM card_instance
+    WHERE deactivation_reason IS NULL AND deactivation_date IS NOT NULL
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT card_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM card_transactions t
+WHERE card_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM card c WHERE c.id = t.card_id)
+GROUP BY card_id
+"""
+
+ORPHAN_SHIPPING_EVENTS_SQL = """
+SELECT card_instance_id, count(*) AS n_rows, count(*) FILTER (WHERE status = 'shipped') AS n_shipped
+FROM card_instance_shipping s
+WHERE NOT EXISTS (SELECT 1 FROM card_instance i WHERE i.id = s.card_instance_id)
+GROUP BY card_instance_id
+"""
+
+RATE_SNAPSHOT_VALIDATION_SQL = """
+WITH entries AS (
+    SELECT snapshot_id, fetched_at,
+           unnest(map_entries(json_transform(body, '{"rates": "MAP(VARCHAR, DOUBLE)"}').rates)) AS e
+    FROM rate_snapshots
+), latest AS (
+    SELECT snapshot_id FROM rate_snapshots ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1
+), expected AS (
+    SELECT DISTINCT e.key AS symbol FROM entries WHERE snapshot_id = (SELECT snapshot_id FROM latest)
+)
+SELECT s.snapshot_id, s.fetched_at, x.symbol, 'missing_symbol' AS problem
+FROM rate_snapshots s, expected x
+WHERE NOT EXISTS (SELECT 1 FROM entries en WHERE en.snapshot_id = s.snapshot_id AND en.e.key = x.symbol)
+UNION ALL
+SELECT snapshot_id, fetched_at, e.key, CASE WHEN e.value IS NULL THEN 'null_value' ELSE 'zero_value' END
+FROM entries WHERE e.value IS NULL OR e.value = 0
+"""

@@ -52,3 +52,33 @@ def latest_shipping_status(shipping: DataFrame) -> DataFrame:
         F.max("creation_date").alias("status_at"),
         F.sum("_n").alias("n_events"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the operators above with it.
+
+SHIPPING_LEAD_TIMES_SQL = """
+WITH per_instance AS (
+    SELECT card_instance_id,
+           min(creation_date) FILTER (WHERE status = 'shipped') AS first_shipped,
+           min(creation_date) FILTER (WHERE status = 'delivered') AS first_delivered
+    FROM card_instance_shipping GROUP BY card_instance_id
+)
+SELECT p.card_instance_id, i.card_id, p.first_shipped,
+       CAST(date_diff('day', CAST(i.creation_date AS DATE), CAST(p.first_shipped AS DATE)) AS INTEGER)
+           AS lead_days,
+       p.first_delivered
+FROM per_instance p JOIN card_instance i ON i.id = p.card_instance_id
+WHERE p.first_shipped IS NOT NULL
+"""
+
+LATEST_SHIPPING_STATUS_SQL = """
+WITH dated AS (SELECT * FROM card_instance_shipping WHERE creation_date IS NOT NULL),
+ranked AS (
+    SELECT card_instance_id, status, creation_date,
+           row_number() OVER (PARTITION BY card_instance_id ORDER BY creation_date DESC, status ASC) AS rn,
+           count(*) OVER (PARTITION BY card_instance_id) AS n_events
+    FROM dated
+)
+SELECT card_instance_id, status, creation_date AS status_at, n_events FROM ranked WHERE rn = 1
+"""

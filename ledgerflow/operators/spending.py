@@ -292,3 +292,137 @@ def unrated_currency_spend(txs: DataFrame, rates: DataFrame) -> DataFrame:
             F.sum("transaction_amount").alias("total_amount"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the operators above with it.
+
+_RATES_CTE = """
+latest AS (SELECT * FROM rate_snapshots ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1),
+rates AS (
+    SELECT e.key AS symbol, e.value AS dollar FROM (
+        SELECT unnest(map_entries(json_transform(body, '{"rates": "MAP(VARCHAR, DOUBLE)"}').rates)) AS e
+        FROM latest)
+)
+"""
+
+_TUPLES_CTE = """
+tuples AS (
+    SELECT DISTINCT id, card_id, transaction_amount, transaction_currency, status
+    FROM card_transactions WHERE status = 'completed'
+),
+converted AS (
+    SELECT t.*, r.dollar, t.transaction_amount / nullif(r.dollar, 0) AS usd
+    FROM tuples t LEFT JOIN rates r ON r.symbol = t.transaction_currency
+)
+"""
+
+CARD_SPEND_TOTALS_SQL = f"""
+WITH {_RATES_CTE}, {_TUPLES_CTE}
+SELECT card_id, sum(usd) AS total_spent, count(*) AS n_transactions FROM converted GROUP BY card_id
+"""
+
+TOP_SPENDING_CARDS_SQL = f"""
+WITH {_RATES_CTE}, {_TUPLES_CTE}
+SELECT card_id, sum(usd) AS total_spent FROM converted GROUP BY card_id
+ORDER BY total_spent DESC NULLS LAST, card_id ASC NULLS FIRST LIMIT 10
+"""
+
+CARD_SPEND_RANK_SQL = f"""
+WITH {_RATES_CTE}, {_TUPLES_CTE},
+totals AS (
+    SELECT card_id, sum(usd) AS total_spent FROM converted
+    WHERE card_id IS NOT NULL GROUP BY card_id HAVING sum(usd) IS NOT NULL
+), ranked AS (
+    SELECT card_id, total_spent, rank() OVER (ORDER BY round(total_spent, 4) DESC) AS r,
+           count(*) OVER () AS m
+    FROM totals
+)
+SELECT card_id, total_spent, CAST(r AS INTEGER) AS spend_rank,
+       CASE WHEN m <= 1 THEN 0.0 ELSE (r - 1) / (m - 1) END AS pct_rank
+FROM ranked
+"""
+
+MERCHANT_SPEND_USD_SQL = f"""
+WITH {_RATES_CTE},
+tuples AS (
+    SELECT DISTINCT id, merchant_name, transaction_amount, transaction_currency, status
+    FROM card_transactions WHERE status = 'completed'
+)
+SELECT merchant_name, count(DISTINCT id) AS n_transactions,
+       sum(t.transaction_amount / nullif(r.dollar, 0)) AS total_usd
+FROM tuples t LEFT JOIN rates r ON r.symbol = t.transaction_currency
+GROUP BY merchant_name
+"""
+
+SPEND_BY_CURRENCY_SQL = f"""
+WITH {_RATES_CTE}, {_TUPLES_CTE}
+SELECT transaction_currency, count(*) AS n, sum(transaction_amount) AS total_amount,
+       max(dollar) AS rate, sum(usd) AS total_usd
+FROM converted GROUP BY transaction_currency
+"""
+
+_DATED_TUPLES_CTE = """
+dated AS (
+    SELECT DISTINCT id, card_id, tx_date, transaction_amount, transaction_currency, status
+    FROM card_transactions
+    WHERE status = 'completed' AND card_id IS NOT NULL AND tx_date IS NOT NULL
+),
+dated_usd AS (
+    SELECT d.*, d.transaction_amount / nullif(r.dollar, 0) AS usd
+    FROM dated d LEFT JOIN rates r ON r.symbol = d.transaction_currency
+)
+"""
+
+CARD_MONTHLY_SPEND_SQL = f"""
+WITH {_RATES_CTE}, {_DATED_TUPLES_CTE}
+SELECT card_id, CAST(date_trunc('month', tx_date) AS DATE) AS month,
+       count(*) AS n_transactions, sum(usd) AS total_usd
+FROM dated_usd GROUP BY 1, 2
+"""
+
+ROLLING_30D_CARD_SPEND_SQL = f"""
+WITH {_RATES_CTE}, {_DATED_TUPLES_CTE},
+daily AS (
+    SELECT card_id, CAST(tx_date AS DATE) AS day, coalesce(sum(usd), 0.0) AS day_usd
+    FROM dated_usd GROUP BY 1, 2
+)
+SELECT card_id, day, day_usd,
+       sum(day_usd) OVER (PARTITION BY card_id ORDER BY day
+                          RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS rolling_30d_usd
+FROM daily
+"""
+
+TOP_SPENDING_CARDS_DATED_RATES_SQL = """
+WITH entries AS (
+    SELECT snapshot_id, fetched_at,
+           unnest(map_entries(json_transform(body, '{"rates": "MAP(VARCHAR, DOUBLE)"}').rates)) AS e
+    FROM rate_snapshots
+), usable AS (
+    SELECT e.key AS symbol, fetched_at, arg_max(e.value, snapshot_id) AS dollar
+    FROM entries WHERE e.value IS NOT NULL AND e.value <> 0
+    GROUP BY 1, 2
+), tuples AS (
+    SELECT DISTINCT id, card_id, tx_date, transaction_amount, transaction_currency, status
+    FROM card_transactions WHERE status = 'completed'
+)
+SELECT t.card_id, sum(t.transaction_amount / u.dollar) AS total_spent
+FROM tuples t ASOF LEFT JOIN usable u
+    ON t.transaction_currency = u.symbol AND t.tx_date >= u.fetched_at
+GROUP BY t.card_id
+ORDER BY total_spent DESC NULLS LAST, card_id ASC NULLS FIRST LIMIT 10
+"""
+
+UNRATED_CURRENCY_SPEND_SQL = f"""
+WITH {_RATES_CTE},
+tuples AS (
+    SELECT DISTINCT id, card_id, transaction_amount, transaction_currency, status
+    FROM card_transactions WHERE status = 'completed'
+)
+SELECT transaction_currency, count(*) AS n_tuples, count(DISTINCT card_id) AS n_cards,
+       sum(transaction_amount) AS total_amount
+FROM tuples t
+WHERE NOT EXISTS (SELECT 1 FROM rates r WHERE r.symbol = t.transaction_currency
+                  AND r.dollar IS NOT NULL AND r.dollar <> 0)
+GROUP BY transaction_currency
+"""

@@ -71,3 +71,30 @@ def rate_intervals(snapshots: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(w).alias("valid_to"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# rate tables hold; the tests compare the jobs above with it.
+
+RATE_ENTRIES_SQL = """
+SELECT snapshot_id, fetched_at, body,
+       unnest(map_entries(json_transform(body, '{"rates": "MAP(VARCHAR, DOUBLE)"}').rates)) AS e
+FROM rate_snapshots
+"""
+
+LATEST_RATES_SQL = f"""
+WITH latest AS (
+    SELECT * FROM rate_snapshots ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1
+), entries AS ({RATE_ENTRIES_SQL.replace('FROM rate_snapshots', 'FROM latest')})
+SELECT e.key AS symbol, e.value AS dollar FROM entries
+"""
+
+USD_RATES_LATEST_SQL = LATEST_RATES_SQL
+
+USD_RATES_HISTORY_SQL = f"""
+WITH entries AS ({RATE_ENTRIES_SQL})
+SELECT snapshot_id, fetched_at,
+       CAST(json_extract_string(body, '$.date') AS DATE) AS rate_date,
+       e.key AS symbol, e.value AS dollar
+FROM entries
+"""
