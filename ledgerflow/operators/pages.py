@@ -321,3 +321,133 @@ def hourly_fee_windows(normalized: DataFrame) -> DataFrame:
         )
         .select(F.col("w.start").alias("window_start"), "n_txs", "total_fees", "avg_fee")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# page report returns; the tests compare the operators above with it.
+
+CHECKED_PAGES_CTE = r"""
+parsed AS (
+    SELECT fetch_id, received_at, requested_page, data, data.list AS lst,
+           CASE WHEN regexp_full_match(trim(data.page), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(data.page) AS INTEGER) END AS page,
+           CASE WHEN regexp_full_match(trim(data.page_total), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(data.page_total) AS INTEGER) END AS page_total
+    FROM block_pages
+), checked AS (
+    SELECT *, lst[1].block_height AS block_height, CASE
+        WHEN data IS NULL THEN 'null_body'
+        WHEN page IS NULL OR page_total IS NULL THEN 'bad_page_number'
+        WHEN page <> requested_page THEN 'page_mismatch'
+        WHEN lst IS NULL OR len(lst) = 0 THEN 'empty_page'
+        WHEN list_bool_or(list_transform(lst, lambda x: x IS NULL OR x.block_height IS NULL))
+             OR len(list_distinct(list_transform(lst, lambda x: x.block_height))) > 1 THEN 'mixed_heights'
+    END AS reason
+    FROM parsed
+), kept AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY block_height, page ORDER BY fetch_id) AS rn
+        FROM checked WHERE reason IS NULL)
+    WHERE rn = 1
+), kept_txs AS (
+    SELECT block_height, page, fetch_id, unnest(lst) AS tx,
+           unnest(range(len(lst))) AS tx_index
+    FROM kept
+)
+"""
+
+PAGE_REJECTS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT fetch_id, received_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+ACCEPTED_PAGES_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT block_height, page, fetch_id, received_at, page_total, CAST(len(lst) AS INTEGER) AS n_txs
+FROM kept
+"""
+
+PAGE_FEE_STATS_SQL = f"""
+WITH {CHECKED_PAGES_CTE},
+sums AS (
+    SELECT block_height, page, CAST(len(lst) AS BIGINT) AS n,
+           CAST(list_sum(list_transform(lst, lambda x: x.fee)) AS BIGINT) AS total_fees
+    FROM kept
+)
+SELECT block_height, page, n, total_fees, CAST(round_even(total_fees / n, 0) AS BIGINT) AS avg_fee
+FROM sums
+"""
+
+_BLOCK_PAGES_CTE = """
+per_block AS (SELECT block_height, max(page_total) AS page_total FROM kept GROUP BY block_height),
+seen AS (
+    SELECT b.block_height, b.page_total,
+           CAST(count(DISTINCT k.page) FILTER (WHERE k.page BETWEEN 1 AND b.page_total) AS INTEGER)
+               AS pages_seen
+    FROM per_block b JOIN kept k USING (block_height)
+    GROUP BY b.block_height, b.page_total
+)
+"""
+
+BLOCK_COMPLETENESS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}, {_BLOCK_PAGES_CTE}
+SELECT block_height, page_total, pages_seen, page_total - pages_seen AS missing_pages,
+       page_total - pages_seen = 0 AS is_complete
+FROM seen
+"""
+
+BLOCK_PAGE_GAPS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}, {_BLOCK_PAGES_CTE},
+candidates AS (
+    SELECT block_height, page_total, unnest(generate_series(1, page_total)) AS p
+    FROM seen WHERE page_total - pages_seen > 0
+)
+SELECT block_height, page_total, list(p ORDER BY p) AS missing
+FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.block_height = c.block_height AND k.page = c.p)
+GROUP BY block_height, page_total
+"""
+
+DELIVERED_COUNT_CHECK_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT block_height, page, CAST(len(lst) AS BIGINT) AS n_sent, CAST(len(lst) AS BIGINT) AS n_received,
+       true AS matched
+FROM kept
+"""
+
+PAGE_CONTENT_CONFLICTS_SQL = f"""
+WITH {CHECKED_PAGES_CTE},
+versions AS (
+    SELECT block_height, page, fetch_id,
+           array_to_string(list_transform(lst, lambda x: coalesce(x.hash, '<null>')), ',') AS version
+    FROM checked WHERE reason IS NULL
+)
+SELECT block_height, page, count(*) AS n_fetches, count(DISTINCT version) AS n_versions,
+       min(fetch_id) AS kept_fetch_id
+FROM versions GROUP BY block_height, page HAVING count(DISTINCT version) >= 2
+"""
+
+REPEATED_TRANSACTIONS_ACROSS_PAGES_SQL = f"""
+WITH {CHECKED_PAGES_CTE},
+hashes AS (SELECT block_height, page, tx.hash AS hash FROM kept_txs WHERE tx.hash IS NOT NULL)
+SELECT hash, count(*) AS n_occurrences, count(DISTINCT block_height) AS n_blocks,
+       min(block_height) AS first_height,
+       CAST(arg_min(page, (block_height, page)) AS INTEGER) AS first_page
+FROM hashes GROUP BY hash HAVING count(*) > 1
+"""
+
+BLOCK_FEE_STATS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT block_height, count(DISTINCT page) AS n_pages, count(*) AS n_txs,
+       CAST(sum(tx.fee) AS BIGINT) AS total_fees, min(tx.fee) AS min_fee, max(tx.fee) AS max_fee,
+       avg(tx.fee) AS avg_fee, CAST(sum(tx.outputs_value + tx.fee) AS BIGINT) AS total_value
+FROM kept_txs GROUP BY block_height
+"""
+
+HOURLY_FEE_WINDOWS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT CAST(time_bucket(INTERVAL 1 HOUR, make_timestamp(tx.block_time * 1000000)) AS TIMESTAMP)
+           AS window_start,
+       count(*) AS n_txs, CAST(sum(tx.fee) AS BIGINT) AS total_fees, avg(tx.fee) AS avg_fee
+FROM kept_txs WHERE tx.block_time IS NOT NULL GROUP BY 1
+"""
