@@ -14,6 +14,7 @@ from ledgerflow.operators import merchants as M
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import shipping as S
 from ledgerflow.operators import spending as P
+from ledgerflow.plans.incremental import append_new_replies
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources import rates as R
 from ledgerflow.sources.tables import card_tables, read_table
@@ -268,9 +269,14 @@ def unrated_currency_spend(spark: SparkSession, folder: str) -> DataFrame:
     return P.unrated_currency_spend(_txs(spark, folder), _rates_view(spark, folder))
 
 
-def usd_rates_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reply flattened to dated (symbol, units per USD) rows."""
-    return R.usd_rates_history(_snapshots(spark, folder))
+def usd_rates_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Every reply flattened to dated (symbol, units per USD) rows, stored in
+    ``table`` (default: a fresh folder under the shared checkpoint root).
+
+    Run again over the same table, it appends only replies not stored yet.
+    """
+    table = table or f"{new_work_dir(spark, 'usd_rates_history')}/history"
+    return append_new_replies(spark, table, _snapshots(spark, folder))
 
 
 # --- transaction quality ------------------------------------------------------------------
