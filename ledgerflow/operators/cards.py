@@ -63,21 +63,24 @@ def card_milestones(
     * ``activation_date``: earliest activation over all instances;
     * ``first_used_date``: earliest transaction of any status.
 
-    Instances and transactions naming no card are ignored.
+    Instances and transactions naming no card are ignored. Instances are
+    aggregated once per card (first instance and earliest activation
+    together) and shipping once per instance, so every join below sees one
+    row per key.
     """
-    summary = instance_summary(instances)
-    issued = (
-        summary.select("card_id", "first_instance_id")
+    per_card = (
+        instance_summary(instances)
+        .select("card_id", "first_instance_id", "activation_date")
         .join(
             first_shipped_per_instance(shipping),
             F.col("first_instance_id") == F.col("card_instance_id"),
+            "left",
         )
-        .select("card_id", F.col("shipped_at").alias("issued_date"))
+        .select("card_id", F.col("shipped_at").alias("issued_date"), "activation_date")
     )
     return (
         cards.select(F.col("id").alias("card_id"), F.col("creation_date").alias("ordered_date"))
-        .join(issued, "card_id", "left")
-        .join(summary.select("card_id", "activation_date"), "card_id", "left")
+        .join(per_card, "card_id", "left")
         .join(first_use_per_card(txs), "card_id", "left")
         .select("card_id", "ordered_date", "issued_date", "activation_date", "first_used_date")
     )
