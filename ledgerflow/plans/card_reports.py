@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import cancellation as K
 from ledgerflow.operators import cards as C
 from ledgerflow.operators import merchants as M
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import shipping as S
 from ledgerflow.operators import spending as P
 from ledgerflow.plans.incremental import append_new_replies
-from ledgerflow.session import new_work_dir
+from ledgerflow.session import ensure_checkpoint_dir, new_work_dir
 from ledgerflow.sources import rates as R
 from ledgerflow.sources.tables import card_tables, read_table
 
@@ -356,3 +357,19 @@ REPORTS = {
     "merchant_tx_counts": merchant_tx_counts,
     "top_spending_cards": top_spending_cards,
 }
+
+
+def card_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Active cards scored by their learned probability of being canceled next.
+
+    Trains on every card's history as of its cutoff (see
+    :mod:`ledgerflow.operators.cancellation`) and scores the cards whose latest
+    instance is still active, most at risk first.
+    """
+    ensure_checkpoint_dir(spark)
+    t = card_tables(spark, folder)
+    features = K.cancellation_features(
+        t["card"], t["card_instance"], t["card_transactions"], _rates_view(spark, folder)
+    ).checkpoint()
+    model, _ = K.train_cancellation_model(features)
+    return K.score_active_cards(model, features).orderBy(F.desc("cancel_probability"), "card_id")
