@@ -22,8 +22,8 @@ def instance_summary(instances: DataFrame) -> DataFrame:
     """Per card: first and latest instance, earliest activation, instance count.
 
     First is the earliest ``creation_date`` (ties: smallest id); latest the
-    greatest (ties: greatest id). One hash aggregation with partial
-    aggregation before the shuffle.
+    greatest (ties: greatest id). One aggregation, partial before the shuffle
+    (sort-based, because the ordering key is a struct).
     """
     order = F.struct("creation_date", "id")
     return instances.groupBy("card_id").agg(
@@ -229,16 +229,25 @@ def adoption_delay_quantiles(
 
 def cards_used_before_activation(milestones: DataFrame, txs: DataFrame) -> DataFrame:
     """Cards first used before their first activation, with how many
-    distinct transactions predate that activation."""
+    distinct transactions predate that activation.
+
+    An id has a row before the activation exactly when its earliest row
+    does, so transactions are first reduced to one row per (card, id); the
+    join with the early cards then moves ids, not rows.
+    """
     early = milestones.where(F.col("first_used_date") < F.col("activation_date")).select(
         "card_id", "activation_date", "first_used_date"
     )
+    per_id = (
+        txs.where(F.col("card_id").isNotNull())
+        .groupBy("card_id", "id")
+        .agg(F.min("tx_date").alias("_first"))
+    )
     before = (
-        txs.select("card_id", "id", "tx_date")
-        .join(early.select("card_id", F.col("activation_date").alias("_act")), "card_id")
-        .where(F.col("tx_date") < F.col("_act"))
+        per_id.join(early.select("card_id", F.col("activation_date").alias("_act")), "card_id")
+        .where(F.col("_first") < F.col("_act"))
         .groupBy("card_id")
-        .agg(F.count_distinct("id").alias("n_before"))
+        .agg(F.count(F.lit(1)).alias("n_before"))
     )
     return early.join(before, "card_id", "left").select(
         "card_id",

@@ -185,46 +185,46 @@ def page_fee_stats(kept: DataFrame) -> DataFrame:
     return kept.select("block_height", "page", *fee_columns(F.col("data.list")))
 
 
-def _pages_per_block(kept: DataFrame) -> DataFrame:
-    """Greatest page total and the set of kept page numbers of each block
-    (at most the block's page count)."""
-    per_block = kept.groupBy("block_height").agg(
-        F.max("page_total").alias("page_total"),
-        F.collect_set("page").alias("_pages"),
-    )
-    return completeness_columns(per_block)
-
-
 def block_completeness(kept: DataFrame) -> DataFrame:
     """Per block: greatest page total, distinct kept pages within 1..total,
-    missing pages and whether the block is complete."""
-    return _pages_per_block(kept).drop("_pages")
+    missing pages and whether the block is complete.
 
-
-def completeness_columns(per_block: DataFrame) -> DataFrame:
-    """Derive the completeness columns from ``page_total`` and the set of
-    kept page numbers ``_pages`` of each block."""
-    seen = F.size(
-        F.filter("_pages", lambda p: (p >= 1) & (p <= F.col("page_total")))
-    ).cast("int")
-    return per_block.select(
+    Kept pages are unique per (block, page). The block's total is a per-block
+    aggregate joined back to its pages, so no block's page numbers are ever
+    gathered into one list.
+    """
+    totals = kept.groupBy("block_height").agg(F.max("page_total").alias("page_total"))
+    seen = (
+        kept.select("block_height", "page")
+        .join(totals, "block_height")
+        .where((F.col("page") >= 1) & (F.col("page") <= F.col("page_total")))
+        .groupBy("block_height")
+        .agg(F.count(F.lit(1)).cast("int").alias("pages_seen"))
+    )
+    pages_seen = F.coalesce("pages_seen", F.lit(0))
+    return totals.join(seen, "block_height", "left").select(
         "block_height",
         "page_total",
-        seen.alias("pages_seen"),
-        (F.col("page_total") - seen).alias("missing_pages"),
-        ((F.col("page_total") - seen) == 0).alias("is_complete"),
-        "_pages",
+        pages_seen.alias("pages_seen"),
+        (F.col("page_total") - pages_seen).alias("missing_pages"),
+        ((F.col("page_total") - pages_seen) == 0).alias("is_complete"),
     )
 
 
 def block_page_gaps(kept: DataFrame) -> DataFrame:
-    """Blocks with missing pages and exactly which page numbers never arrived."""
-    c = _pages_per_block(kept).where(F.col("missing_pages") > 0)
-    missing = F.filter(
-        F.sequence(F.lit(1), F.col("page_total")),
-        lambda p: ~F.array_contains(F.col("_pages"), p),
+    """Blocks with missing pages and exactly which page numbers never arrived.
+
+    Candidate numbers 1..page_total of each incomplete block (bounded by the
+    block's own page count) are anti-joined with the kept pages.
+    """
+    incomplete = block_completeness(kept).where(F.col("missing_pages") > 0)
+    candidates = incomplete.select(
+        "block_height", "page_total", F.explode(F.sequence(F.lit(1), F.col("page_total"))).alias("page")
+    )
+    missing = candidates.join(kept.select("block_height", "page"), list(PAGE_KEY), "left_anti")
+    return missing.groupBy("block_height", "page_total").agg(
+        F.array_sort(F.collect_list("page")).alias("missing")
     )
-    return c.select("block_height", "page_total", missing.alias("missing"))
 
 
 def delivered_count_check(kept: DataFrame, normalized: DataFrame) -> DataFrame:

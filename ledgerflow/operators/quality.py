@@ -84,23 +84,25 @@ def weekly_active_cards(txs: DataFrame) -> DataFrame:
 def conflicting_transaction_ids(txs: DataFrame) -> DataFrame:
     """Ids whose rows disagree on card, merchant, amount or currency.
 
-    Rows are first reduced to one per (id, variant), so the per-id step sees
-    a handful of variants, never the raw repeats.
+    Rows are first reduced to one per (id, variant) and per (id, status);
+    both per-id counts are then plain aggregations, so even an id with very
+    many rows never has its rows or variants gathered into one list.
     """
     variant = ["id", "card_id", "merchant_name", "transaction_amount", "transaction_currency"]
-    per_variant = txs.groupBy(*variant).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.collect_set("status").alias("_statuses"),
-    )
-    return (
-        per_variant.groupBy("id")
-        .agg(
-            F.sum("_rows").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_variants"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_statuses")))).alias("n_statuses"),
-        )
+    per_id = (
+        txs.groupBy(*variant)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("id")
+        .agg(F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"))
         .where("n_variants > 1")
-        .select("id", "n_rows", "n_variants", F.col("n_statuses").cast("bigint"))
+    )
+    statuses = (
+        txs.where(F.col("status").isNotNull())
+        .select("id", "status").distinct()
+        .groupBy("id").agg(F.count(F.lit(1)).alias("n_statuses"))
+    )
+    return per_id.join(statuses, "id", "left").select(
+        "id", "n_rows", "n_variants", F.coalesce("n_statuses", F.lit(0)).alias("n_statuses")
     )
 
 

@@ -7,7 +7,7 @@ the shared checkpoint root, and return the stored table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import addresses as A
@@ -168,12 +168,15 @@ def fee_anomaly_pages(
         F.sum(F.col("avg_fee").cast("double")).alias("_s"),
         F.sum(F.col("avg_fee").cast("double") ** 2).alias("_ss"),
     )
-    trailing = Window.orderBy("block_height").rangeBetween(-lookback_blocks, -1)
-    baseline = per_block.select(
-        "block_height",
-        F.sum("_k").over(trailing).alias("baseline_pages"),
-        F.sum("_s").over(trailing).alias("_bs"),
-        F.sum("_ss").over(trailing).alias("_bss"),
+    # Each block's sums count toward the baselines of the next blocks: an
+    # explode by the lookback and a per-block aggregation, with no window
+    # that would have to hold every block in one task.
+    contributions = per_block.select(
+        F.explode(F.sequence(F.col("block_height") + 1, F.col("block_height") + lookback_blocks)).alias("block_height"),
+        "_k", "_s", "_ss",
+    )
+    baseline = contributions.groupBy("block_height").agg(
+        F.sum("_k").alias("baseline_pages"), F.sum("_s").alias("_bs"), F.sum("_ss").alias("_bss"),
     ).select(
         "block_height",
         "baseline_pages",

@@ -291,3 +291,20 @@ def test_merges_are_idempotent(spark, tmp_path):
     row = ms.first()
     assert (row.issued_date, row.activation_date) == (D(2019, 12, 2), D(2019, 12, 3))
     assert ms.count() == 1
+
+
+def test_fee_anomaly_flags_a_page_far_from_recent_blocks(spark, tmp_path):
+    from ledgerflow.plans.block_reports import fee_anomaly_pages
+
+    rows = []
+    fetch = 0
+    for h in range(100, 108):
+        for p in range(1, 4):
+            fetch += 1
+            fee = 10 + (p % 2) if not (h == 107 and p == 2) else 500
+            lst = [tx(h, fee), tx(h, fee)]
+            rows.append((fetch, D(2020, 1, 1), p, {"page": str(p), "page_total": "3", "list": lst}))
+    folder = str(tmp_path)
+    page_rows(spark, rows).write.parquet(f"{folder}/block_pages.parquet")
+    flagged = [(r.block_height, r.page) for r in fee_anomaly_pages(spark, folder, min_baseline_pages=6).collect()]
+    assert flagged == [(107, 2)]
