@@ -323,6 +323,22 @@ def hourly_fee_windows(normalized: DataFrame) -> DataFrame:
     )
 
 
+def page_arrival_delays(kept: DataFrame) -> DataFrame:
+    """Per kept page: seconds from the block's time to the page's first arrival.
+
+    Shows how far the fetcher runs behind the chain; a page re-delivered
+    later does not count, only the kept (earliest) fetch. ``received_at`` has
+    no zone and is read as UTC, like ``block_time`` (epoch seconds).
+    """
+    block_time = F.array_min(F.transform("data.list", lambda x: x["block_time"]))
+    return kept.select(
+        "block_height", "page", "fetch_id",
+        block_time.alias("block_time"),
+        "received_at",
+        (F.unix_timestamp("received_at") - block_time).alias("delay_seconds"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each
 # page report returns; the tests compare the operators above with it.
 
@@ -451,3 +467,12 @@ SELECT CAST(time_bucket(INTERVAL 1 HOUR, make_timestamp(tx.block_time * 1000000)
        count(*) AS n_txs, CAST(sum(tx.fee) AS BIGINT) AS total_fees, avg(tx.fee) AS avg_fee
 FROM kept_txs WHERE tx.block_time IS NOT NULL GROUP BY 1
 """
+
+PAGE_ARRIVAL_DELAYS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT block_height, page, fetch_id, list_min(list_transform(lst, lambda x: x.block_time)) AS block_time,
+       received_at,
+       CAST(epoch(received_at) AS BIGINT) - list_min(list_transform(lst, lambda x: x.block_time))
+           AS delay_seconds
+FROM kept
+"""

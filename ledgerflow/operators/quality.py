@@ -8,13 +8,13 @@ reports stay explainable. Each check aggregates per key before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import week_start
 from ledgerflow.operators.keys import attach_scalars, checked_broadcast
 from ledgerflow.schemas import RATE_BODY
-from ledgerflow.sources.rates import usable_rates, usd_rates_latest
+from ledgerflow.sources.rates import usable_rates, usd_rates_history, usd_rates_latest
 
 TX_COLUMNS = (
     "id", "card_id", "tx_date", "merchant_name", "status",
@@ -215,6 +215,25 @@ def rate_snapshot_validation(snapshots: DataFrame) -> DataFrame:
     return missing.unionByName(bad_values)
 
 
+def usd_rate_day_changes(snapshots: DataFrame) -> DataFrame:
+    """Day-over-day change of every symbol's usable rate, to spot bad replies.
+
+    One rate per symbol and reply date (a later reply of the same day wins,
+    ties to the greater id); ``change`` is the rate over the previous dated
+    rate of that symbol, minus 1. The window runs over one symbol's days.
+    """
+    hist = usable_rates(usd_rates_history(snapshots))
+    per_day = hist.groupBy("symbol", "rate_date").agg(
+        F.max_by("dollar", F.struct("fetched_at", "snapshot_id")).alias("dollar")
+    )
+    w = Window.partitionBy("symbol").orderBy("rate_date")
+    return per_day.select(
+        "symbol", "rate_date", "dollar",
+        F.lag("rate_date").over(w).alias("prev_date"),
+        F.lag("dollar").over(w).alias("prev_dollar"),
+    ).withColumn("change", F.col("dollar") / F.col("prev_dollar") - 1)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each
 # report returns; the tests compare the operators above with it.
 
@@ -326,3 +345,20 @@ UNION ALL
 SELECT snapshot_id, fetched_at, e.key, CASE WHEN e.value IS NULL THEN 'null_value' ELSE 'zero_value' END
 FROM entries WHERE e.value IS NULL OR e.value = 0
 """
+
+USD_RATE_DAY_CHANGES_SQL = """
+WITH entries AS (
+    SELECT snapshot_id, fetched_at, CAST(json_extract_string(body, '$.date') AS DATE) AS rate_date,
+           unnest(map_entries(json_transform(body, '{"rates": "MAP(VARCHAR, DOUBLE)"}').rates)) AS e
+    FROM rate_snapshots
+), per_day AS (
+    SELECT e.key AS symbol, rate_date, arg_max(e.value, (fetched_at, snapshot_id)) AS dollar
+    FROM entries WHERE e.value IS NOT NULL AND e.value <> 0
+    GROUP BY 1, 2
+)
+SELECT symbol, rate_date, dollar,
+       lag(rate_date) OVER (PARTITION BY symbol ORDER BY rate_date) AS prev_date,
+       lag(dollar) OVER (PARTITION BY symbol ORDER BY rate_date) AS prev_dollar,
+       dollar / lag(dollar) OVER (PARTITION BY symbol ORDER BY rate_date) - 1 AS change
+FROM per_day
+"""

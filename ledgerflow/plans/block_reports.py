@@ -61,6 +61,11 @@ def page_fee_stats(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/page_fee_stats")
 
 
+def page_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from block time to the first arrival of each kept page."""
+    return P.page_arrival_delays(_kept(spark, folder))
+
+
 def block_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per block: whether all its pages have been delivered."""
     return P.block_completeness(_kept(spark, folder))

@@ -345,6 +345,11 @@ def orphan_shipping_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def usd_rate_day_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change of every symbol's rate across all replies."""
+    return Q.usd_rate_day_changes(_snapshots(spark, folder))
+
+
 def rate_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Replies with missing, null or zero rates."""
     return Q.rate_snapshot_validation(_snapshots(spark, folder))

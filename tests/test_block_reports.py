@@ -25,6 +25,7 @@ SQL_CASES = [
     (BR.repeated_transactions_across_pages, P.REPEATED_TRANSACTIONS_ACROSS_PAGES_SQL),
     (BR.block_fee_stats, P.BLOCK_FEE_STATS_SQL),
     (BR.hourly_fee_windows, P.HOURLY_FEE_WINDOWS_SQL),
+    (BR.page_arrival_delays, P.PAGE_ARRIVAL_DELAYS_SQL),
 ]
 
 

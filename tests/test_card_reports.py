@@ -49,6 +49,7 @@ CASES = [
     (CR.orphan_transactions, quality.ORPHAN_TRANSACTIONS_SQL),
     (CR.orphan_shipping_events, quality.ORPHAN_SHIPPING_EVENTS_SQL),
     (CR.rate_snapshot_validation, quality.RATE_SNAPSHOT_VALIDATION_SQL),
+    (CR.usd_rate_day_changes, quality.USD_RATE_DAY_CHANGES_SQL),
 ]
 
 
