@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import month_start, usd_value
-from ledgerflow.operators.keys import attach_scalars, checked_broadcast
+from ledgerflow.operators.keys import checked_broadcast
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.rates import usable_rates
 
 COMPLETED = "completed"
@@ -70,20 +71,27 @@ def top_spending_cards(txs: DataFrame, rates: DataFrame, k: int = 10) -> DataFra
 
 
 def descending_rank(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
-    """Add ``rank`` = 1 + number of rows with a strictly greater ``value``.
+    """Add ``rank`` = 1 + number of rows with a strictly greater ``value``, and
+    ``n_ranked``, the number of rows ranked.
 
     A global ``rank()`` window would send every row to one task. Instead the
-    distinct values are cut into ``buckets`` ranges at approximate quantiles
-    (a small list of boundaries computed by one aggregation); rows per range
+    distinct values are cut into ``buckets`` ranges at approximate quantiles;
+    one small job returns the boundaries and the row count. Rows per range
     give each range's offset, and ranks inside a range come from a window
-    partitioned by range. ``value`` must be non-NULL.
+    partitioned by range over distinct values (a value shared by many rows is
+    one row there). ``value`` must be non-NULL; ``df`` is read three times,
+    so pass a checkpointed or stored frame.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     qs = [i / buckets for i in range(1, buckets)]
-    bounds_row = counts.agg(F.percentile_approx(value, qs, 10_000).alias("_bounds")).first()
-    bounds = sorted(set(bounds_row["_bounds"] or []))
-    # Range index: number of boundaries strictly below the value, counted so
-    # that greater values get smaller indexes.
+    summary = counts.agg(
+        F.percentile_approx(value, qs, 10_000).alias("_bounds"),
+        F.sum("_cnt").alias("_rows"),
+    ).first()
+    bounds = sorted(set(summary["_bounds"] or []))
+    n_ranked = int(summary["_rows"] or 0)
+    # Range index: number of boundaries at or above the value, so greater
+    # values get smaller indexes.
     rng = F.lit(0)
     for b in bounds:
         rng = rng + F.when(F.col(value) <= F.lit(b), 1).otherwise(0)
@@ -110,28 +118,30 @@ def descending_rank(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
             (F.col("_offset") + F.coalesce(F.sum("_cnt").over(within), F.lit(0)) + 1).alias("rank"),
         )
     )
-    return df.join(ranks, value)
+    return df.join(ranks, value).withColumn("n_ranked", F.lit(n_ranked).cast("long"))
 
 
 def card_spend_rank(txs: DataFrame, rates: DataFrame) -> DataFrame:
     """Every card with a spend total, ranked on the total rounded to 4 places.
 
     Ties share a rank; ``pct_rank`` = (rank - 1) / (M - 1) over the M ranked
-    cards, 0 when M is 1.
+    cards, 0 when M is 1. The per-card totals are checkpointed to the shared
+    folder once, since ranking reads them three times.
     """
+    ensure_checkpoint_dir(txs.sparkSession)
     totals = (
         card_spend_totals(txs, rates)
         .where(F.col("card_id").isNotNull() & F.col("total_spent").isNotNull())
         .select("card_id", "total_spent", F.round("total_spent", 4).alias("_rounded"))
+        .checkpoint()
     )
     ranked = descending_rank(totals, "_rounded")
-    m = totals.agg(F.count(F.lit(1)).alias("_m"))
-    return attach_scalars(ranked, m).select(
+    return ranked.select(
         "card_id",
         "total_spent",
         F.col("rank").cast("int").alias("spend_rank"),
-        F.when(F.col("_m") <= 1, F.lit(0.0))
-        .otherwise((F.col("rank") - 1) / (F.col("_m") - 1))
+        F.when(F.col("n_ranked") <= 1, F.lit(0.0))
+        .otherwise((F.col("rank") - 1) / (F.col("n_ranked") - 1))
         .alias("pct_rank"),
     )
 

@@ -4,10 +4,13 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+
 from ledgerflow import schemas
 from ledgerflow.functions.base58check import is_valid_address
 from ledgerflow.operators import cards, merchants, pages, spending
@@ -308,3 +311,14 @@ def test_fee_anomaly_flags_a_page_far_from_recent_blocks(spark, tmp_path):
     page_rows(spark, rows).write.parquet(f"{folder}/block_pages.parquet")
     flagged = [(r.block_height, r.page) for r in fee_anomaly_pages(spark, folder, min_baseline_pages=6).collect()]
     assert flagged == [(107, 2)]
+
+
+def test_named_sql_reports_chain_by_view(spark):
+    from ledgerflow.sources.views import preview, register_tables, run_named_query
+
+    register_tables(spark, os.path.join(data_dir(), "odd"))
+    run_named_query(spark, "per_card", "SELECT card_id, count(*) AS n FROM card_transactions GROUP BY card_id")
+    busiest = run_named_query(spark, "busiest", "SELECT max(n) AS top FROM per_card").first().top
+    direct = spark.table("card_transactions").groupBy("card_id").count().agg(F.max("count")).first()[0]
+    assert busiest == direct
+    assert preview(spark, "per_card", 3).count() == 3
