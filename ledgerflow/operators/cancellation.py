@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import day_gap
 from ledgerflow.operators.cards import instance_summary, latest_instances
-from ledgerflow.operators.keys import attach_scalars
 from ledgerflow.operators.spending import with_usd
 
 FEATURES = (
@@ -46,20 +45,20 @@ LOST_OR_STOLEN = ("reported_lost", "reported_stolen")
 def card_cutoffs(cards: DataFrame, instances: DataFrame, txs: DataFrame) -> DataFrame:
     """Per card: label (canceled) and the cutoff its features are taken at."""
     latest = latest_instances(instances.select("card_id", "id", "creation_date", "deactivation_date"))
-    # The last date seen anywhere: a one-row aggregate of two one-row aggregates.
-    data_end = attach_scalars(
-        txs.agg(F.max("tx_date").alias("_tx_max")),
-        instances.agg(F.max(F.greatest("creation_date", "activation_date", "deactivation_date")).alias("_inst_max")),
-    ).select(F.greatest("_tx_max", "_inst_max").alias("_data_end"))
+    # The last date seen anywhere, from two scalar subqueries.
+    data_end = F.greatest(
+        txs.agg(F.max("tx_date")).scalar(),
+        instances.agg(F.max(F.greatest("creation_date", "activation_date", "deactivation_date"))).scalar(),
+    )
     base = cards.select(F.col("id").alias("card_id"), F.col("creation_date").alias("ordered_date")).join(
         latest.select("card_id", F.col("id").alias("latest_instance_id"), "deactivation_date"), "card_id", "left"
     )
-    return attach_scalars(base, data_end).select(
+    return base.select(
         "card_id",
         "ordered_date",
         "latest_instance_id",
         F.col("deactivation_date").isNotNull().cast("double").alias("label"),
-        F.coalesce("deactivation_date", "_data_end").alias("cutoff"),
+        F.coalesce(F.col("deactivation_date"), data_end).alias("cutoff"),
     )
 
 

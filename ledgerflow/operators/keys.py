@@ -4,6 +4,9 @@
 ``WindowGroupLimit`` before the shuffle, so each map task forwards at most one
 row per key and a key holding a third of the rows does not land whole in one
 task. ``checked_broadcast`` broadcasts a side only after counting it.
+A single value computed from a whole table (a total, a latest date) is
+attached with ``DataFrame.scalar()``: Spark runs it once as a scalar subquery
+and inlines the value, with no join.
 """
 
 from __future__ import annotations
@@ -33,17 +36,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate (a total, a maximum) to every row.
-
-    The one-row side is broadcast on a constant key; its size is one row by
-    construction (a global aggregate without grouping).
-    """
-    key = "_scalar_key"
-    return (
-        df.withColumn(key, F.lit(0))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
-        .drop(key)
-    )

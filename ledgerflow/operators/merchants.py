@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keys import attach_scalars
 
 STATUSES = ("completed", "pending", "declined", "refunded")
 
@@ -149,16 +148,15 @@ def merchant_heavy_hitters(txs: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchants holding at least ``share`` of all distinct (id, merchant) pairs.
 
     Counts are exact, so every merchant at or above the share appears and
-    none below it. The total is a one-row aggregate attached by broadcast.
+    none below it. The total is a scalar subquery over the per-merchant
+    counts (partial sums, then one row).
     """
     pairs = txs.select("merchant_name", "id").distinct()
     counts = pairs.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("n_approx"))
-    total = counts.agg(F.sum("n_approx").alias("_total"))
-    return (
-        attach_scalars(counts.where(F.col("merchant_name").isNotNull()), total)
-        .where(F.col("n_approx") >= F.col("_total") * share)
-        .select("merchant_name", "n_approx")
-    )
+    total = counts.agg(F.sum("n_approx")).scalar()
+    return counts.where(
+        F.col("merchant_name").isNotNull() & (F.col("n_approx") >= total * share)
+    ).select("merchant_name", "n_approx")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what each

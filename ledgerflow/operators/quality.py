@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import week_start
-from ledgerflow.operators.keys import attach_scalars, checked_broadcast
+from ledgerflow.operators.keys import checked_broadcast
 from ledgerflow.schemas import RATE_BODY
 from ledgerflow.sources.rates import usable_rates, usd_rates_history, usd_rates_latest
 
@@ -188,23 +188,19 @@ def rate_snapshot_validation(snapshots: DataFrame) -> DataFrame:
     """Replies with a missing expected symbol, a null value or a zero value.
 
     Expected symbols are the keys of the latest reply, gathered into one
-    array (a one-row aggregate attached by broadcast). Missing symbols are
-    found with ``array_except`` on each reply's own key list, so no reply is
-    paired row by row with the symbol table.
+    array by a scalar subquery (one reply's keys). Missing symbols are found
+    with ``array_except`` on each reply's own key list, so no reply is paired
+    row by row with the symbol table.
     """
     body = F.from_json("body", RATE_BODY)
-    expected = usd_rates_latest(snapshots).agg(F.collect_set("symbol").alias("_expected"))
+    expected = usd_rates_latest(snapshots).agg(F.collect_set("symbol")).scalar()
     replies = snapshots.select("snapshot_id", "fetched_at", body.rates.alias("rates"))
-    missing = (
-        attach_scalars(replies, expected)
-        .select(
-            "snapshot_id", "fetched_at",
-            F.explode(
-                F.array_except("_expected", F.coalesce(F.map_keys("rates"), F.array().cast("array<string>")))
-            ).alias("symbol"),
-        )
-        .withColumn("problem", F.lit("missing_symbol"))
-    )
+    missing = replies.select(
+        "snapshot_id", "fetched_at",
+        F.explode(
+            F.array_except(expected, F.coalesce(F.map_keys("rates"), F.array().cast("array<string>")))
+        ).alias("symbol"),
+    ).withColumn("problem", F.lit("missing_symbol"))
     values = replies.select("snapshot_id", "fetched_at", F.explode("rates").alias("symbol", "dollar"))
     bad_values = values.select(
         "snapshot_id", "fetched_at", "symbol",
