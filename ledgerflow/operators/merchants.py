@@ -107,10 +107,13 @@ def canonical_merchant(name) -> F.Column:
     """Spelling-independent form of a merchant name.
 
     Leading and trailing white space removed, inner runs made one space, and
-    each character lower-cased; no other Unicode folding.
+    each character lower-cased on its own; no other Unicode folding. Spark's
+    ``lower`` follows the context rule that turns a word-final capital sigma
+    into the final form, so capital sigma is mapped to small sigma first.
     """
     trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    spaced = F.regexp_replace(trimmed, r"\s+", " ")
+    return F.lower(F.translate(spaced, "\u03a3", "\u03c3"))
 
 
 def merchant_name_variants(txs: DataFrame) -> DataFrame:

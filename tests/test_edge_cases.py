@@ -322,3 +322,11 @@ def test_named_sql_reports_chain_by_view(spark):
     direct = spark.table("card_transactions").groupBy("card_id").count().agg(F.max("count")).first()[0]
     assert busiest == direct
     assert preview(spark, "per_card", 3).count() == 3
+
+
+def test_canonical_merchant_lowers_each_character_on_its_own(spark):
+    # Made-up merchant spellings for the test.
+    names = ["  ΟΔΟΣ  Cafe ", "οδοσ cafe", "Ωmega\tBar", "ωMEGA bar", "Solo"]
+    df = spark.createDataFrame([(n,) for n in names], "merchant_name string")
+    got = [r.c for r in df.select(merchants.canonical_merchant(F.col("merchant_name")).alias("c")).collect()]
+    assert got == ["οδοσ cafe", "οδοσ cafe", "ωmega bar", "ωmega bar", "solo"]
