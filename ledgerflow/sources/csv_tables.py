@@ -4,6 +4,8 @@ Every top-level ``*.csv`` file becomes a table named by its file stem. Files
 have a header, commas, ``yyyy-MM-dd HH:mm:ss`` timestamps and empty fields
 for NULL; columns may come in any order and are bound by header name, with
 the declared types of the known tables (unknown columns stay strings).
+Values are taken as written: surrounding spaces are kept (``'shipped '`` is
+not ``'shipped'``).
 
 Parsing is fail-fast: a row with the wrong number of fields, an unparsable
 timestamp or an unparsable number fails the job instead of being dropped or
@@ -44,6 +46,8 @@ def read_strict_csv(spark: SparkSession, path: str, declared: T.StructType | Non
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)

@@ -131,10 +131,10 @@ def first_seen(rows):
     best = {}
     for r in rows:
         for a in set(r[6]) | set(r[7]):
-            key = (r[0], r[4])
+            key = (r[0], float("inf") if r[4] is None else r[4])
             if a not in best or key < best[a]:
                 best[a] = key
-    return [(a, h, t) for a, (h, t) in best.items()]
+    return [(a, h, None if t == float("inf") else t) for a, (h, t) in best.items()]
 
 
 def clusters(rows):

@@ -240,12 +240,14 @@ def test_strict_csv_load_binds_by_header_and_fails_on_bad_rows(spark, tmp_path):
 
     good = tmp_path / "good"
     good.mkdir()
-    (good / "card.csv").write_text("status,creation_date,id\nACTIVE,2020-01-01 10:00:00,1\n,2020-01-02 00:00:00,2\n")
+    (good / "card.csv").write_text(
+        "status,creation_date,id\nACTIVE ,2020-01-01 10:00:00,1\n,2020-01-02 00:00:00,2\n"
+    )
     (good / "notes.txt").write_text("ignored")
     counts = {r.table_name: r.n_rows for r in load_csv_folder(spark, str(good)).collect()}
     assert counts == {"card": 2}
     loaded = spark.table("card").orderBy("id").collect()
-    assert loaded[0].asDict() == {"id": 1, "creation_date": D(2020, 1, 1, 10), "status": "ACTIVE"}
+    assert loaded[0].asDict() == {"id": 1, "creation_date": D(2020, 1, 1, 10), "status": "ACTIVE "}
     assert loaded[1].status is None
     for name, text in {
         "extra": "id,creation_date,status\n1,2020-01-01 10:00:00,ACTIVE,EXTRA\n",
@@ -330,3 +332,22 @@ def test_canonical_merchant_lowers_each_character_on_its_own(spark):
     df = spark.createDataFrame([(n,) for n in names], "merchant_name string")
     got = [r.c for r in df.select(merchants.canonical_merchant(F.col("merchant_name")).alias("c")).collect()]
     assert got == ["οδοσ cafe", "οδοσ cafe", "ωmega bar", "ωmega bar", "solo"]
+
+
+def test_block_without_entries_and_unknown_times(spark):
+    from ledgerflow.operators import addresses
+
+    a0 = ADDRESSES[0][0]
+    no_entries = tx(50, 1)
+    known = dict(tx(60, 1, ins=[[a0]]), block_time=1_600_000_100)
+    unknown = dict(tx(60, 2, ins=[[a0]]), block_time=None)
+    p = page_rows(spark, [
+        (1, D(2020, 1, 1), 1, {"page": "1", "page_total": "1", "list": [no_entries]}),
+        (2, D(2020, 1, 1), 1, {"page": "1", "page_total": "1", "list": [unknown, known]}),
+    ])
+    kept = pages.kept_pages(p)
+    share = {r.block_height: (r.n_entries, r.n_invalid, r.invalid_share)
+             for r in addresses.invalid_address_share(kept).collect()}
+    assert share == {50: (0, 0, None), 60: (2, 0, 0.0)}
+    first = addresses.address_first_seen(pages.normalize_transactions(kept)).first()
+    assert (first.first_height, first.first_block_time) == (60, 1_600_000_100)
