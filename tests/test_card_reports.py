@@ -62,3 +62,61 @@ def test_job_matches_sql(spark, job, sql, folder_name):
 
     folder = os.path.join(data_dir(), folder_name)
     assert_matches_sql(job(spark, folder), duck(folder), sql, job.__name__)
+
+
+def _rank_within(sample, q, value):
+    import math
+
+    s = sorted(sample)
+    n = len(s)
+    lo = max(1, math.ceil((q - 0.01) * n))
+    hi = max(1, math.ceil((q + 0.01) * n))
+    return any(s[r - 1] == value for r in range(lo, min(hi, n) + 1))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.1", "odd"])
+def test_adoption_quantiles_within_rank_bound(spark, folder_name):
+    import os
+
+    from conftest import data_dir
+
+    folder = os.path.join(data_dir(), folder_name)
+    ms = CR.build_milestones(spark, folder).collect()
+    samples = {
+        "activation_days": [
+            (r.activation_date.date() - r.issued_date.date()).days
+            for r in ms if r.activation_date and r.issued_date
+        ],
+        "first_use_days": [
+            (r.first_used_date.date() - r.issued_date.date()).days
+            for r in ms if r.first_used_date and r.issued_date
+        ],
+    }
+    got = CR.adoption_delay_quantiles(spark, folder).collect()
+    assert {(r.metric, r.q) for r in got} == {(m, q) for m in samples for q in (0.5, 0.9, 0.99) if samples[m]}
+    for r in got:
+        assert r.n == len(samples[r.metric])
+        assert _rank_within(samples[r.metric], r.q, r.value), r
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.1", "odd"])
+def test_distinct_cards_estimate_within_bound(spark, folder_name):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from ledgerflow.sources.tables import read_table
+
+    folder = os.path.join(data_dir(), folder_name)
+    exact = {
+        r.merchant_name: (r.n, r.rows)
+        for r in read_table(spark, folder, "card_transactions").groupBy("merchant_name")
+        .agg(F.count_distinct("card_id").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+    }
+    got = CR.merchant_distinct_cards_approx(spark, folder).collect()
+    assert {r.merchant_name for r in got} == set(exact)
+    for r in got:
+        n, rows = exact[r.merchant_name]
+        assert r.n_rows == rows
+        assert abs(r.n_cards_approx - n) <= (2 if n < 40 else 0.05 * n), (r, n)
