@@ -119,20 +119,29 @@ def validate_transactions(txs: DataFrame, cards: DataFrame, rates: DataFrame) ->
     """Every transaction row with ``reason``: its first failed check, or NULL.
 
     Checks in order: ``null_card``, ``unknown_card``, ``null_date``,
-    ``null_amount``, ``bad_status``, ``no_rate``. Card existence is a left
-    join on the (unique) card id; adaptive execution broadcasts the card ids
-    when small and splits a hot card's partition otherwise.
+    ``null_amount``, ``bad_status``, ``no_rate``. Unknown cards are found on
+    the distinct card ids first (a partial aggregation, anti-joined with the
+    cards); that set is normally small and is broadcast after counting, so
+    the transactions are flagged without being shuffled. Beyond the bound the
+    flag is a shuffle join, where adaptive execution splits a hot card.
     """
-    known = cards.select(F.col("id").alias("card_id"), F.lit(True).alias("_known"))
+    orphan_ids = (
+        txs.where(F.col("card_id").isNotNull()).select("card_id").distinct()
+        .join(cards.select(F.col("id").alias("card_id")), "card_id", "left_anti")
+        .select("card_id", F.lit(True).alias("_unknown"))
+    )
     usable = checked_broadcast(
         usable_rates(rates).select(
             F.col("symbol").alias("transaction_currency"), F.lit(True).alias("_rated")
         )
     )
-    joined = txs.join(known, "card_id", "left").join(usable, "transaction_currency", "left")
+    joined = (
+        txs.join(checked_broadcast(orphan_ids, max_rows=1_000_000), "card_id", "left")
+        .join(usable, "transaction_currency", "left")
+    )
     reason = (
         F.when(F.col("card_id").isNull(), "null_card")
-        .when(F.col("_known").isNull(), "unknown_card")
+        .when(F.col("_unknown").isNotNull(), "unknown_card")
         .when(F.col("tx_date").isNull(), "null_date")
         .when(F.col("transaction_amount").isNull(), "null_amount")
         .when(~F.coalesce(F.col("status").isin(*VALID_STATUSES), F.lit(False)), "bad_status")
