@@ -28,11 +28,14 @@ def _normalized(spark: SparkSession, folder: str) -> DataFrame:
     return P.normalize_transactions(_kept(spark, folder))
 
 
-def page_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def page_rejects(
+    spark: SparkSession, folder: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Fetched pages failing the page checks, with the first failed reason,
-    written to a rejects table."""
+    written to a rejects table. With ``strict`` the job fails on the first
+    bad page instead."""
     out = out_dir or new_work_dir(spark, "page_rejects")
-    P.page_rejects(_pages(spark, folder)).write.parquet(f"{out}/rejects")
+    P.page_rejects(_pages(spark, folder), strict=strict).write.parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/rejects")
 
 

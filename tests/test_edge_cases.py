@@ -351,3 +351,21 @@ def test_block_without_entries_and_unknown_times(spark):
     assert share == {50: (0, 0, None), 60: (2, 0, 0.0)}
     first = addresses.address_first_seen(pages.normalize_transactions(kept)).first()
     assert (first.first_height, first.first_block_time) == (60, 1_600_000_100)
+
+
+def test_strict_rejects_stop_a_stream(spark, tmp_path):
+    from ledgerflow.streaming import pages as SP
+    from ledgerflow.streaming.sinks import await_all
+
+    rows = [
+        (1, D(2020, 1, 1), 1, {"page": "1", "page_total": "1", "list": [tx(30, 2)]}),
+        (2, D(2020, 1, 1), 1, None),
+    ]
+    page_rows(spark, rows).write.parquet(str(tmp_path / "incoming"))
+    stream = SP.read_pages(spark, str(tmp_path / "incoming"))
+    lenient = SP.start_rejects(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    await_all([lenient])
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()] == ["null_body"]
+    strict = SP.start_rejects(stream, str(tmp_path / "out2"), str(tmp_path / "ckpt2"), strict=True)
+    with pytest.raises(Exception):
+        await_all([strict])
