@@ -112,6 +112,7 @@ def descending_rank(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     ranks = (
+        # At most ``buckets`` rows, one per range.
         ranged.join(F.broadcast(offsets), "_rng")
         .select(
             value,
@@ -236,7 +237,7 @@ def dated_usd(tuples: DataFrame, intervals: DataFrame) -> DataFrame:
     test. Both lookups are broadcast after counting; the two matches cannot
     both hold because a symbol's intervals do not overlap.
     """
-    closed = checked_broadcast(dated_rate_lookup(intervals), max_rows=2_000_000).select(
+    closed = checked_broadcast(dated_rate_lookup(intervals), max_rows=1_000_000).select(
         F.col("symbol").alias("_c_symbol"),
         F.col("day").alias("_c_day"),
         F.col("valid_from").alias("_c_from"),
