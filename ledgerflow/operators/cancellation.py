@@ -1,24 +1,30 @@
 """Which active cards are likely to be canceled next.
 
 A card counts as canceled when its latest instance is deactivated (the rule
-of :func:`ledgerflow.operators.cards.canceled_cards`). Every card is
-described *as of* a cutoff: the latest instance's deactivation for canceled
-cards, and the last date seen in the data for the others, so no feature of a
-canceled card looks past its cancellation. Features:
-
-* ``tenure_days`` — days from order to the cutoff;
-* ``n_replacements`` and ``n_lost_or_stolen`` — earlier instances, and those
-  reported lost or stolen;
-* ``activation_delay_days`` — days from order to first activation (-1 if none);
-* ``n_tx``, ``n_declined``, ``n_refunded``, ``n_tx_90d`` and
-  ``completed_usd`` — transaction rows before the cutoff, and
-  ``days_since_last_tx`` (-1 if none).
-
-Transactions are first reduced to one row per (card, day, status), so the
-join with the per-card cutoffs moves days, not transactions. A logistic
+of :func:`ledgerflow.operators.cards.canceled_cards`). The model answers
+"will this card be canceled within the next ``horizon_days``?":
+
+* the data ends at ``end``, the last date seen anywhere; the training date is
+  ``t0 = end - horizon_days``;
+* training cards are those ordered before ``t0`` whose latest instance at
+  ``t0`` was not yet deactivated; a card's label is 1 when its latest
+  instance was deactivated in ``(t0, end]``;
+* every feature of a card is computed from rows dated before the card's
+  cutoff — ``t0`` for training, ``end`` for scoring — so nothing after the
+  cutoff leaks in;
+* scored cards are those whose latest instance is active at ``end``.
+
+Features: ``tenure_days``; ``n_replacements`` and ``n_lost_or_stolen``
+(instances created before the cutoff, and those reported lost or stolen);
+``activation_delay_days`` (-1 if never activated); ``n_tx``, ``n_declined``,
+``n_refunded``, ``n_tx_90d``, ``completed_usd`` and ``days_since_last_tx``
+(-1 if none).
+
+Transactions are reduced to one row per (card, day) before the join with the
+per-card cutoffs, so that join moves days, not transactions. A logistic
 regression (Spark MLlib; gradients are aggregated across executors) is fit
-on a random 80% of cards and measured by area under the ROC curve on the
-other 20%; active cards are then scored.
+on a random 80% of the training cards and measured by area under the ROC
+curve on the other 20%.
 """
 
 from __future__ import annotations
@@ -28,11 +34,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import day_gap
-from ledgerflow.operators.cards import instance_summary, latest_instances
+from ledgerflow.operators.cards import latest_instances
 from ledgerflow.operators.spending import with_usd
 
 FEATURES = (
@@ -42,85 +48,121 @@ FEATURES = (
 LOST_OR_STOLEN = ("reported_lost", "reported_stolen")
 
 
-def card_cutoffs(cards: DataFrame, instances: DataFrame, txs: DataFrame) -> DataFrame:
-    """Per card: label (canceled) and the cutoff its features are taken at."""
-    latest = latest_instances(instances.select("card_id", "id", "creation_date", "deactivation_date"))
-    # The last date seen anywhere, from two scalar subqueries.
-    data_end = F.greatest(
+def data_end(instances: DataFrame, txs: DataFrame) -> Column:
+    """The last date seen anywhere, from two scalar subqueries."""
+    return F.greatest(
         txs.agg(F.max("tx_date")).scalar(),
         instances.agg(F.max(F.greatest("creation_date", "activation_date", "deactivation_date"))).scalar(),
     )
-    base = cards.select(F.col("id").alias("card_id"), F.col("creation_date").alias("ordered_date")).join(
-        latest.select("card_id", F.col("id").alias("latest_instance_id"), "deactivation_date"), "card_id", "left"
-    )
-    return base.select(
-        "card_id",
-        "ordered_date",
-        "latest_instance_id",
-        F.col("deactivation_date").isNotNull().cast("double").alias("label"),
-        F.coalesce(F.col("deactivation_date"), data_end).alias("cutoff"),
-    )
 
 
-def cancellation_features(
-    cards: DataFrame, instances: DataFrame, txs: DataFrame, rates: DataFrame
-) -> DataFrame:
-    """One row per card: ``card_id``, ``label``, ``cutoff`` and the features."""
-    cut = card_cutoffs(cards, instances, txs)
-    earlier = (
-        instances.join(cut.select("card_id", "latest_instance_id"), "card_id")
-        .where(F.col("id") != F.col("latest_instance_id"))
-        .groupBy("card_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_replacements"),
-            F.count_if(F.col("deactivation_reason").isin(*LOST_OR_STOLEN)).alias("n_lost_or_stolen"),
-        )
-    )
-    activation = instance_summary(instances).select("card_id", "activation_date")
+def daily_activity(txs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per (card, day): rows, declined, refunded, completed USD."""
     usd = with_usd(
         txs.where(F.col("card_id").isNotNull() & F.col("tx_date").isNotNull())
         .select("card_id", "tx_date", "status", "transaction_amount", "transaction_currency"),
         rates,
     )
-    daily = usd.groupBy("card_id", F.to_date("tx_date").alias("day")).agg(
+    return usd.groupBy("card_id", F.to_date("tx_date").alias("day")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("status") == "declined").alias("_declined"),
         F.count_if(F.col("status") == "refunded").alias("_refunded"),
         F.sum(F.when(F.col("status") == "completed", F.col("usd"))).alias("_usd"),
     )
-    before = daily.join(cut.select("card_id", F.to_date("cutoff").alias("_cut_day")), "card_id").where(
-        F.col("day") < F.col("_cut_day")
-    )
-    tx_features = before.groupBy("card_id").agg(
-        F.sum("_n").alias("n_tx"),
-        F.sum("_declined").alias("n_declined"),
-        F.sum("_refunded").alias("n_refunded"),
-        F.sum(F.when(F.date_diff("_cut_day", "day") <= 90, F.col("_n"))).alias("n_tx_90d"),
-        F.sum("_usd").alias("completed_usd"),
-        F.max("day").alias("_last_day"),
+
+
+def features_as_of(cutoffs: DataFrame, instances: DataFrame, daily: DataFrame) -> DataFrame:
+    """Features of each card of ``cutoffs`` (card_id, ordered_date, cutoff,
+    label) from the rows dated before its cutoff."""
+    cut = cutoffs.select("card_id", "cutoff")
+    inst = (
+        instances.join(cut, "card_id")
+        .where(F.col("creation_date") < F.col("cutoff"))
+        .groupBy("card_id")
+        .agg(
+            F.count(F.lit(1)).alias("_instances"),
+            F.count_if(
+                F.col("deactivation_reason").isin(*LOST_OR_STOLEN) & (F.col("deactivation_date") < F.col("cutoff"))
+            ).alias("n_lost_or_stolen"),
+            F.min(F.when(F.col("activation_date") < F.col("cutoff"), F.col("activation_date"))).alias("_activated"),
+        )
     )
-    joined = (
-        cut.join(earlier, "card_id", "left")
-        .join(activation, "card_id", "left")
-        .join(tx_features, "card_id", "left")
+    tx = (
+        daily.join(cut.select("card_id", F.to_date("cutoff").alias("_cut_day")), "card_id")
+        .where(F.col("day") < F.col("_cut_day"))
+        .groupBy("card_id")
+        .agg(
+            F.sum("_n").alias("n_tx"),
+            F.sum("_declined").alias("n_declined"),
+            F.sum("_refunded").alias("n_refunded"),
+            F.sum(F.when(F.date_diff("_cut_day", "day") <= 90, F.col("_n"))).alias("n_tx_90d"),
+            F.sum("_usd").alias("completed_usd"),
+            F.max("day").alias("_last_day"),
+        )
     )
+    joined = cutoffs.join(inst, "card_id", "left").join(tx, "card_id", "left")
+    zero = F.lit(0)
     return joined.select(
         "card_id",
         "label",
         "cutoff",
         day_gap("cutoff", "ordered_date").cast("double").alias("tenure_days"),
-        F.coalesce("n_replacements", F.lit(0)).cast("double").alias("n_replacements"),
-        F.coalesce("n_lost_or_stolen", F.lit(0)).cast("double").alias("n_lost_or_stolen"),
-        F.coalesce(day_gap("activation_date", "ordered_date"), F.lit(-1)).cast("double").alias("activation_delay_days"),
-        F.coalesce("n_tx", F.lit(0)).cast("double").alias("n_tx"),
-        F.coalesce("n_declined", F.lit(0)).cast("double").alias("n_declined"),
-        F.coalesce("n_refunded", F.lit(0)).cast("double").alias("n_refunded"),
-        F.coalesce("n_tx_90d", F.lit(0)).cast("double").alias("n_tx_90d"),
+        F.greatest(F.coalesce("_instances", zero) - 1, zero).cast("double").alias("n_replacements"),
+        F.coalesce("n_lost_or_stolen", zero).cast("double").alias("n_lost_or_stolen"),
+        F.coalesce(day_gap("_activated", "ordered_date"), F.lit(-1)).cast("double").alias("activation_delay_days"),
+        F.coalesce("n_tx", zero).cast("double").alias("n_tx"),
+        F.coalesce("n_declined", zero).cast("double").alias("n_declined"),
+        F.coalesce("n_refunded", zero).cast("double").alias("n_refunded"),
+        F.coalesce("n_tx_90d", zero).cast("double").alias("n_tx_90d"),
         F.coalesce("completed_usd", F.lit(0.0)).alias("completed_usd"),
         F.coalesce(day_gap("cutoff", "_last_day"), F.lit(-1)).cast("double").alias("days_since_last_tx"),
     )
 
 
+def training_set(
+    cards: DataFrame, instances: DataFrame, txs: DataFrame, rates: DataFrame, horizon_days: int = 90
+) -> DataFrame:
+    """Cards active at ``t0 = end - horizon_days`` with features as of ``t0``
+    and ``label`` 1 when canceled in ``(t0, end]``."""
+    end = data_end(instances, txs)
+    t0 = end - F.make_dt_interval(F.lit(horizon_days))
+    at_t0 = latest_instances(
+        instances.where(F.col("creation_date") < t0).select("card_id", "id", "creation_date", "deactivation_date")
+    ).select("card_id", F.col("deactivation_date").alias("_deactivated_t0"))
+    now = latest_instances(
+        instances.select("card_id", "id", "creation_date", "deactivation_date")
+    ).select("card_id", F.col("deactivation_date").alias("_deactivated_end"))
+    canceled_later = (F.col("_deactivated_end") > t0) & (F.col("_deactivated_end") <= end)
+    cutoffs = (
+        cards.select(F.col("id").alias("card_id"), F.col("creation_date").alias("ordered_date"))
+        .where(F.col("ordered_date") < t0)
+        .join(at_t0, "card_id", "left")
+        .where(F.col("_deactivated_t0").isNull() | (F.col("_deactivated_t0") >= t0))
+        .join(now, "card_id", "left")
+        .select(
+            "card_id", "ordered_date", t0.alias("cutoff"),
+            F.coalesce(canceled_later, F.lit(False)).cast("double").alias("label"),
+        )
+    )
+    return features_as_of(cutoffs, instances, daily_activity(txs, rates))
+
+
+def scoring_set(cards: DataFrame, instances: DataFrame, txs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Cards whose latest instance is active at the end of the data (or that
+    have no instance yet), with features as of the end."""
+    end = data_end(instances, txs)
+    now = latest_instances(
+        instances.select("card_id", "id", "creation_date", "deactivation_date")
+    ).select("card_id", "deactivation_date")
+    cutoffs = (
+        cards.select(F.col("id").alias("card_id"), F.col("creation_date").alias("ordered_date"))
+        .join(now, "card_id", "left")
+        .where(F.col("deactivation_date").isNull())
+        .select("card_id", "ordered_date", end.alias("cutoff"), F.lit(0.0).alias("label"))
+    )
+    return features_as_of(cutoffs, instances, daily_activity(txs, rates))
+
+
 def cancellation_pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw", handleInvalid="keep"),
@@ -132,8 +174,8 @@ def cancellation_pipeline() -> Pipeline:
 def train_cancellation_model(
     features: DataFrame, holdout: float = 0.2, seed: int = 7
 ) -> tuple[PipelineModel, float]:
-    """Fit on a random ``1 - holdout`` share of cards; return the model and
-    its area under the ROC curve on the held-out cards."""
+    """Fit on a random ``1 - holdout`` share of the training cards; return the
+    model and its area under the ROC curve on the held-out cards."""
     train, test = features.randomSplit([1.0 - holdout, holdout], seed=seed)
     model = cancellation_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
@@ -143,10 +185,9 @@ def train_cancellation_model(
 
 
 def score_active_cards(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Cancellation probability of every card whose latest instance is active."""
-    active = features.where(F.col("label") == 0)
-    return model.transform(active).select(
+    """Probability of cancellation within the horizon for each scored card."""
+    return model.transform(features).select(
         "card_id",
         vector_to_array("probability")[1].alias("cancel_probability"),
-        *[c for c in FEATURES if c in ("tenure_days", "n_replacements", "days_since_last_tx", "n_tx_90d")],
+        "tenure_days", "n_replacements", "days_since_last_tx", "n_tx_90d",
     )

@@ -364,17 +364,20 @@ REPORTS = {
 }
 
 
-def card_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Active cards scored by their learned probability of being canceled next.
+def card_cancellation_model(spark: SparkSession, folder: str, horizon_days: int = 90) -> DataFrame:
+    """Active cards scored by their learned probability of being canceled
+    within ``horizon_days``, most at risk first.
 
-    Trains on every card's history as of its cutoff (see
-    :mod:`ledgerflow.operators.cancellation`) and scores the cards whose latest
-    instance is still active, most at risk first.
+    Trains on the cards active ``horizon_days`` before the end of the data
+    (see :mod:`ledgerflow.operators.cancellation`); both feature sets are
+    checkpointed to the shared folder, since training reads them repeatedly.
     """
     ensure_checkpoint_dir(spark)
     t = card_tables(spark, folder)
-    features = K.cancellation_features(
-        t["card"], t["card_instance"], t["card_transactions"], _rates_view(spark, folder)
+    rates = _rates_view(spark, folder)
+    training = K.training_set(
+        t["card"], t["card_instance"], t["card_transactions"], rates, horizon_days
     ).checkpoint()
-    model, _ = K.train_cancellation_model(features)
-    return K.score_active_cards(model, features).orderBy(F.desc("cancel_probability"), "card_id")
+    model, _ = K.train_cancellation_model(training)
+    scoring = K.scoring_set(t["card"], t["card_instance"], t["card_transactions"], rates).checkpoint()
+    return K.score_active_cards(model, scoring).orderBy(F.desc("cancel_probability"), "card_id")

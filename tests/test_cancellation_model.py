@@ -15,14 +15,17 @@ def test_holdout_auc_and_scores(spark):
     folder = os.path.join(data_dir(), "sf0.1")
     t = card_tables(spark, folder)
     rates = usd_rates_latest(read_table(spark, folder, "rate_snapshots"))
-    features = K.cancellation_features(t["card"], t["card_instance"], t["card_transactions"], rates).cache()
-    assert features.count() == t["card"].count()
-    # No feature of a canceled card may look past its cutoff.
-    assert features.where(F.col("days_since_last_tx") < -1).count() == 0
-    _, auc = K.train_cancellation_model(features)
-    assert auc > 0.7
+    training = K.training_set(t["card"], t["card_instance"], t["card_transactions"], rates).cache()
+    n_train = training.count()
+    positives = training.where("label = 1").count()
+    assert 0 < positives < n_train
+    # Features look only before the cutoff: no negative gaps to the cutoff.
+    assert training.where((F.col("days_since_last_tx") < -1) | (F.col("tenure_days") < 0)).count() == 0
+    _, auc = K.train_cancellation_model(training)
+    assert auc > 0.6
     scored = card_reports.card_cancellation_model(spark, folder)
     rows = scored.collect()
-    assert len(rows) == features.where("label = 0").count()
+    active = K.scoring_set(t["card"], t["card_instance"], t["card_transactions"], rates).count()
+    assert len(rows) == active
     assert all(0.0 <= r.cancel_probability <= 1.0 for r in rows)
     assert [r.cancel_probability for r in rows] == sorted((r.cancel_probability for r in rows), reverse=True)
