@@ -53,3 +53,16 @@ def test_milestones_view_feeds_slow_adoption(spark):
     CR.card_milestones(spark, folder())
     from_view = rows_of_spark(C.slow_adoption_cards(spark.table(CR.MILESTONES_VIEW)))
     assert_same_rows(from_view, rows_of_spark(CR.slow_adoption_cards(spark, folder())), "view")
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from ledgerflow.__main__ import jobs, main
+
+    assert {"card_milestones", "normalize_block_transactions", "card_cancellation_model"} <= set(jobs())
+    out = str(tmp_path / "top")
+    main(["top_spending_cards", folder(), "--out", out])
+    assert_same_rows(
+        rows_of_spark(spark.read.parquet(out)), rows_of_spark(CR.top_spending_cards(spark, folder())), "cli"
+    )
+    main(["--list"])
+    assert "slow_adoption_cards" in capsys.readouterr().out
