@@ -9,6 +9,7 @@ import pytest
 import page_model as model
 from conftest import data_dir, duck
 from helpers import assert_matches_sql, assert_same_rows, rows_of_spark
+from ledgerflow.operators import addresses as AD
 from ledgerflow.operators import pages as P
 from ledgerflow.plans import block_reports as BR
 
@@ -26,6 +27,12 @@ SQL_CASES = [
     (BR.block_fee_stats, P.BLOCK_FEE_STATS_SQL),
     (BR.hourly_fee_windows, P.HOURLY_FEE_WINDOWS_SQL),
     (BR.page_arrival_delays, P.PAGE_ARRIVAL_DELAYS_SQL),
+    (BR.normalize_block_transactions, AD.NORMALIZE_BLOCK_TRANSACTIONS_SQL),
+    (BR.address_validity, AD.ADDRESS_VALIDITY_SQL),
+    (BR.invalid_address_share, AD.INVALID_ADDRESS_SHARE_SQL),
+    (BR.address_occurrence_counts, AD.ADDRESS_OCCURRENCE_COUNTS_SQL),
+    (BR.top_addresses, AD.TOP_ADDRESSES_SQL),
+    (BR.address_first_seen, AD.ADDRESS_FIRST_SEEN_SQL),
 ]
 
 
