@@ -140,3 +140,16 @@ def test_strict_rejects_fail(spark):
 
     with pytest.raises(Exception, match="rejected page"):
         P.page_rejects(read_table(spark, folder, "block_pages"), strict=True).collect()
+
+
+GRAPH_CASES = [
+    (BR.address_clusters, AD.ADDRESS_CLUSTERS_SQL),
+    (BR.address_reachability, AD.ADDRESS_REACHABILITY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", GRAPH_CASES, ids=[c[0].__name__ for c in GRAPH_CASES])
+def test_graph_job_matches_sql(spark, job, sql, folder_name):
+    folder = folder_of(folder_name)
+    assert_matches_sql(job(spark, folder), duck(folder), sql, job.__name__)
