@@ -171,23 +171,44 @@ def cancellation_pipeline() -> Pipeline:
     ])
 
 
+def _n_classes(df: DataFrame) -> int:
+    return df.select("label").distinct().count()
+
+
 def train_cancellation_model(
     features: DataFrame, holdout: float = 0.2, seed: int = 7
-) -> tuple[PipelineModel, float]:
+) -> tuple[PipelineModel | None, float]:
     """Fit on a random ``1 - holdout`` share of the training cards; return the
-    model and its area under the ROC curve on the held-out cards."""
+    model and its area under the ROC curve on the held-out cards.
+
+    With a single class among the training cards nothing can be learned: the
+    model is ``None`` (score with the observed rate). The AUC is NaN when the
+    held-out cards hold a single class.
+    """
     train, test = features.randomSplit([1.0 - holdout, holdout], seed=seed)
+    if _n_classes(train) < 2:
+        return None, float("nan")
     model = cancellation_pipeline().fit(train)
+    if _n_classes(test) < 2:
+        return model, float("nan")
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
         model.transform(test)
     )
     return model, auc
 
 
-def score_active_cards(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Probability of cancellation within the horizon for each scored card."""
-    return model.transform(features).select(
-        "card_id",
-        vector_to_array("probability")[1].alias("cancel_probability"),
+def score_active_cards(
+    model: PipelineModel | None, features: DataFrame, base_rate: Column | float = 0.0
+) -> DataFrame:
+    """Probability of cancellation within the horizon for each scored card;
+    without a model, every card gets ``base_rate``."""
+    if model is None:
+        scored = features.withColumn("cancel_probability", F.lit(base_rate).cast("double"))
+    else:
+        scored = model.transform(features).withColumn(
+            "cancel_probability", vector_to_array("probability")[1]
+        )
+    return scored.select(
+        "card_id", "cancel_probability",
         "tenure_days", "n_replacements", "days_since_last_tx", "n_tx_90d",
     )

@@ -380,4 +380,5 @@ def card_cancellation_model(spark: SparkSession, folder: str, horizon_days: int
     ).checkpoint()
     model, _ = K.train_cancellation_model(training)
     scoring = K.scoring_set(t["card"], t["card_instance"], t["card_transactions"], rates).checkpoint()
-    return K.score_active_cards(model, scoring).orderBy(F.desc("cancel_probability"), "card_id")
+    base_rate = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).scalar()
+    return K.score_active_cards(model, scoring, base_rate).orderBy(F.desc("cancel_probability"), "card_id")

@@ -29,3 +29,14 @@ def test_holdout_auc_and_scores(spark):
     assert len(rows) == active
     assert all(0.0 <= r.cancel_probability <= 1.0 for r in rows)
     assert [r.cancel_probability for r in rows] == sorted((r.cancel_probability for r in rows), reverse=True)
+
+
+def test_single_class_scores_the_observed_rate(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    t = card_tables(spark, folder)
+    rates = usd_rates_latest(read_table(spark, folder, "rate_snapshots"))
+    only_active = K.training_set(t["card"], t["card_instance"], t["card_transactions"], rates).where("label = 0")
+    model, auc = K.train_cancellation_model(only_active)
+    assert model is None and auc != auc
+    scored = K.score_active_cards(model, only_active.limit(5), 0.0).collect()
+    assert [r.cancel_probability for r in scored] == [0.0] * len(scored)
