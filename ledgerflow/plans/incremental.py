@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.cards import SHIPPED
@@ -132,15 +133,47 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns) -> F.Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+MONTH_PARTITION = "tx_month"
+NO_MONTH = "none"
+
+
+def _month_key(col: F.Column) -> F.Column:
+    """Partition value of a transaction: its calendar month, or ``none``."""
+    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NO_MONTH))
+
+
 def merge_new_transactions(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Append the batch's distinct rows that the stored table lacks; return the table."""
+    """Append the batch's distinct rows that the stored table lacks; return the table.
+
+    The store is partitioned by transaction month, and a batch is compared
+    only with the stored months it touches: its distinct months (a short
+    list) become a partition filter on the scan, so a merge reads the
+    affected months rather than the whole store. New rows are
+    range-partitioned by (month, row hash) before writing: about one file per
+    month touched, and a month with very many rows still spreads over several
+    writers.
+    """
     cols = [f.name for f in schemas.CARD_TRANSACTIONS.fields]
-    rows = batch.select(*cols).distinct()
+    rows = batch.select(*cols).distinct().withColumn(MONTH_PARTITION, _month_key(F.col("tx_date")))
     if exists(spark, table):
-        stored = spark.read.schema(schemas.CARD_TRANSACTIONS).parquet(table)
-        rows = rows.join(stored, _null_safe_match(rows, stored, cols), "left_anti")
-    rows.write.mode("append").parquet(table)
-    return spark.read.schema(schemas.CARD_TRANSACTIONS).parquet(table)
+        months = [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
+        stored = _read_store(spark, table).where(F.col(MONTH_PARTITION).isin(months))
+        match = _null_safe_match(rows, stored, cols) & (rows[MONTH_PARTITION] == stored[MONTH_PARTITION])
+        rows = rows.join(stored, match, "left_anti")
+    (
+        rows.repartitionByRange(MONTH_PARTITION, F.xxhash64(*cols))
+        .write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
+    )
+    return _read_store(spark, table).select(*cols)
+
+
+STORE_SCHEMA = T.StructType(
+    list(schemas.CARD_TRANSACTIONS.fields) + [T.StructField(MONTH_PARTITION, T.StringType())]
+)
+
+
+def _read_store(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(table)
 
 
 def append_new_replies(spark: SparkSession, table: str, snapshots: DataFrame) -> DataFrame:
