@@ -26,6 +26,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def broadcast_within(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count ``n_rows`` is at
+    most ``max_rows``; otherwise leave the join to a shuffle."""
+    return F.broadcast(df) if n_rows <= max_rows else df
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
@@ -33,6 +39,4 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     shuffle join (and adaptive execution may still broadcast it on measured
     size).
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_within(df, df.count(), max_rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import month_start, usd_value
-from ledgerflow.operators.keys import checked_broadcast
+from ledgerflow.operators.keys import broadcast_within, checked_broadcast
 from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.rates import usable_rates
 
@@ -234,22 +234,36 @@ def dated_usd(tuples: DataFrame, intervals: DataFrame) -> DataFrame:
 
     Closed intervals are matched through the (symbol, day) index; the open
     interval of each symbol (one row per symbol) by currency and a range
-    test. Both lookups are broadcast after counting; the two matches cannot
-    both hold because a symbol's intervals do not overlap.
+    test. Both lookups are broadcast after sizing them in one job; the two
+    matches cannot both hold because a symbol's intervals do not overlap.
     """
-    closed = checked_broadcast(dated_rate_lookup(intervals), max_rows=1_000_000).select(
+    # One job sizes both lookups: index rows (days touched by closed
+    # intervals) and open intervals (one per symbol).
+    sizes = intervals.agg(
+        F.sum(
+            F.when(
+                F.col("valid_to").isNotNull(),
+                F.datediff(F.to_date("valid_to"), F.to_date("valid_from")) + 1,
+            )
+        ).alias("closed_rows"),
+        F.count_if(F.col("valid_to").isNull()).alias("open_rows"),
+    ).first()
+    closed = broadcast_within(
+        dated_rate_lookup(intervals), sizes["closed_rows"] or 0, max_rows=1_000_000
+    ).select(
         F.col("symbol").alias("_c_symbol"),
         F.col("day").alias("_c_day"),
         F.col("valid_from").alias("_c_from"),
         F.col("valid_to").alias("_c_to"),
         F.col("dollar").alias("_c_dollar"),
     )
-    open_ = checked_broadcast(
+    open_ = broadcast_within(
         intervals.where(F.col("valid_to").isNull()).select(
             F.col("symbol").alias("_o_symbol"),
             F.col("valid_from").alias("_o_from"),
             F.col("dollar").alias("_o_dollar"),
-        )
+        ),
+        sizes["open_rows"] or 0,
     )
     day = F.to_date("tx_date")
     matched = tuples.join(
