@@ -25,12 +25,6 @@ from ledgerflow.functions.columns import parse_int_text
 from ledgerflow.operators.keys import first_per_key
 
 PAGE_KEY = ("block_height", "page")
-TX_KEY = ("block_height", "page", "tx_index")
-
-NORMALIZED_COLUMNS = (
-    "block_height", "page", "tx_index", "fee", "block_time", "transaction_value",
-    "input_addresses", "output_addresses",
-)
 
 
 def page_checks(pages: DataFrame) -> DataFrame:
