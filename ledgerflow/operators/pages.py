@@ -333,6 +333,18 @@ def page_arrival_delays(kept: DataFrame) -> DataFrame:
     )
 
 
+def block_fetch_spans(kept: DataFrame) -> DataFrame:
+    """Per block: when its first and last kept pages arrived, the seconds
+    between, and how many pages were kept — how long a block takes to fetch."""
+    return kept.groupBy("block_height").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    ).withColumn(
+        "span_seconds", F.unix_timestamp("last_received") - F.unix_timestamp("first_received")
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each
 # page report returns; the tests compare the operators above with it.
 
@@ -470,3 +482,11 @@ SELECT block_height, page, fetch_id, list_min(list_transform(lst, lambda x: x.bl
            AS delay_seconds
 FROM kept
 """
+
+BLOCK_FETCH_SPANS_SQL = f"""
+WITH {CHECKED_PAGES_CTE}
+SELECT block_height, count(*) AS n_pages, min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       CAST(epoch(max(received_at)) - epoch(min(received_at)) AS BIGINT) AS span_seconds
+FROM kept GROUP BY block_height
+"""

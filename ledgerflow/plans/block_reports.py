@@ -69,6 +69,11 @@ def page_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return P.page_arrival_delays(_kept(spark, folder))
 
 
+def block_fetch_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block: first and last kept page arrival and the seconds between."""
+    return P.block_fetch_spans(_kept(spark, folder))
+
+
 def block_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per block: whether all its pages have been delivered."""
     return P.block_completeness(_kept(spark, folder))

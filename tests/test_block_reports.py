@@ -27,6 +27,7 @@ SQL_CASES = [
     (BR.block_fee_stats, P.BLOCK_FEE_STATS_SQL),
     (BR.hourly_fee_windows, P.HOURLY_FEE_WINDOWS_SQL),
     (BR.page_arrival_delays, P.PAGE_ARRIVAL_DELAYS_SQL),
+    (BR.block_fetch_spans, P.BLOCK_FETCH_SPANS_SQL),
     (BR.normalize_block_transactions, AD.NORMALIZE_BLOCK_TRANSACTIONS_SQL),
     (BR.address_validity, AD.ADDRESS_VALIDITY_SQL),
     (BR.invalid_address_share, AD.INVALID_ADDRESS_SHARE_SQL),
