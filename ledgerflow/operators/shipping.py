@@ -54,6 +54,23 @@ def latest_shipping_status(shipping: DataFrame) -> DataFrame:
     )
 
 
+def shipping_status_funnel(instances: DataFrame, shipping: DataFrame) -> DataFrame:
+    """How many known instances, and cards, ever reached each shipping status.
+
+    Statuses are taken as written. Events are first reduced to distinct
+    (instance, status) pairs and joined with the instances (unknown instances
+    drop out), so the per-status counts never see repeated events.
+    """
+    reached = (
+        shipping.select("card_instance_id", "status").distinct()
+        .join(instances.select(F.col("id").alias("card_instance_id"), "card_id"), "card_instance_id")
+    )
+    return reached.groupBy("status").agg(
+        F.count(F.lit(1)).alias("n_instances"),
+        F.count_distinct("card_id").alias("n_cards"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each
 # report returns; the tests compare the operators above with it.
 
@@ -82,3 +99,12 @@ ranked AS (
 )
 SELECT card_instance_id, status, creation_date AS status_at, n_events FROM ranked WHERE rn = 1
 """
+
+SHIPPING_STATUS_FUNNEL_SQL = """
+WITH reached AS (
+    SELECT DISTINCT s.card_instance_id, s.status, i.card_id
+    FROM card_instance_shipping s JOIN card_instance i ON i.id = s.card_instance_id
+)
+SELECT status, count(*) AS n_instances, count(DISTINCT card_id) AS n_cards
+FROM reached GROUP BY status
+"""

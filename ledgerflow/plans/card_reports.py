@@ -184,6 +184,14 @@ def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shipping_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Instances and cards that ever reached each shipping status."""
+    return S.shipping_status_funnel(
+        read_table(spark, folder, "card_instance"),
+        read_table(spark, folder, "card_instance_shipping"),
+    )
+
+
 def latest_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent shipping status of every instance with events."""
     return S.latest_shipping_status(read_table(spark, folder, "card_instance_shipping"))

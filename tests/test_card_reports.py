@@ -39,6 +39,7 @@ CASES = [
     (CR.unrated_currency_spend, spending.UNRATED_CURRENCY_SPEND_SQL),
     (CR.shipping_lead_times, shipping.SHIPPING_LEAD_TIMES_SQL),
     (CR.latest_shipping_status, shipping.LATEST_SHIPPING_STATUS_SQL),
+    (CR.shipping_status_funnel, shipping.SHIPPING_STATUS_FUNNEL_SQL),
     (CR.card_activity_summary, quality.CARD_ACTIVITY_SUMMARY_SQL),
     (CR.status_combinations, quality.STATUS_COMBINATIONS_SQL),
     (CR.weekly_active_cards, quality.WEEKLY_ACTIVE_CARDS_SQL),
