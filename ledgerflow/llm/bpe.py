@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import Chunk, text_chunks
 from ledgerflow.llm.pretokens import Pretokens, pretokens
 
-# Distinct words a task remembers before it starts afresh (about 120 MB), and
+# Distinct words a task remembers before it starts afresh (about 60 MB), and
 # slots of the direct table that finds most of them without a search.
-REMEMBERED, SLOTS = 2_000_000, 1 << 21
+REMEMBERED, SLOTS = 1_000_000, 1 << 20
 NO_RANK = np.int64(1) << 40
 
 

@@ -20,7 +20,14 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send long texts to Python workers in batches of 8 MB, so that their
+    memory stays small whatever the length of the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
