@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, packed_ids
+from ledgerflow.llm import bpe, packed_ids, simhash
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 
@@ -51,3 +51,13 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return packed_ids.read_token_ids(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and its group of near-duplicates
+    within three bits."""
+    documents = read(spark, folder, "documents")
+    prints = documents.select("doc_id", simhash.simhash(F.col("text"), shingle=3).alias("print"))
+    return simhash.near_duplicates(spark, prints, radius=3).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    )
