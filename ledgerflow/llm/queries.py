@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, packed_ids, simhash
+from ledgerflow.llm import bpe, packed_ids, quality, simhash
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 
@@ -31,6 +31,17 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts, perplexity and verdict of every document."""
+    documents = read(spark, folder, "documents")
+    models = quality.train(documents)
+    judged = documents.select("doc_id", quality.verdict(F.col("text"), F.col("lang"), models).alias("found"))
+    return judged.select(
+        "doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines",
+        "found.n_repeat_words", "found.base_failed", "found.kept", "found.perplexity",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode the ids again, as digests."""
     ids = bpe.encode(F.col("text"), vocabulary_path())
