@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, packed_ids, quality, simhash
+from ledgerflow.llm import bpe, line_dedup, packed_ids, quality, simhash
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 
@@ -64,6 +64,11 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that match an earlier line."""
+    return line_dedup.drop_repeated_lines(spark, read(spark, folder, "documents"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and its group of near-duplicates
     within three bits."""
