@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import Chunk, mix, span_hashes, text_chunks, words
+from ledgerflow.llm.columns import free_prefix
 from ledgerflow.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -276,10 +277,13 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, threshold: fl
     All rows and columns stay; a document that loses every line has an empty text,
     a null text stays null, and ``n_chars``, if there, follows the text.
     """
-    removed = repeated_lines(spark, documents, threshold).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    joined = documents.join(removed, documents["doc_id"] == removed["_id"], "left")
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    own = free_prefix(documents.columns)
+    removed = repeated_lines(spark, documents, threshold).groupBy(F.col("doc_id").alias(f"{own}id")).agg(
+        F.collect_set("line").alias(f"{own}lines")
+    )
+    joined = documents.join(removed, F.col("doc_id") == F.col(f"{own}id"), "left")
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(f"{own}lines", i))
+    text = F.when(F.col(f"{own}lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     changed = joined.withColumn("text", text)
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))

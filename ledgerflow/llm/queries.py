@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, line_dedup, packed_ids, quality, simhash
+from ledgerflow.llm import bpe, line_dedup, mixing, packed_ids, quality, simhash
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 
@@ -77,3 +77,28 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(spark, prints, radius=3).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+# Shares of the training mix; sources that aren't listed share evenly.
+MIX = {
+    ("crawl",): 0.4, ("curated",): 0.6,
+    **{(domain, language): weight for domain in ("crawl", "curated")
+       for language, weight in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))},
+}
+
+
+def mixing_levels() -> list:
+    """Domain, language and source; the open crawl is source ``src0``."""
+    return [F.when(F.col("source") == "src0", "crawl").otherwise("curated"), F.col("lang"), F.col("source")]
+
+
+def word_count(text: str = "text"):
+    return F.regexp_count(text, F.lit("[^ \t-\r]+"))
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """As many words as all documents have, mixed by domain, language and source,
+    with up to two passes over a source."""
+    documents = read(spark, folder, "documents")
+    mixed = mixing.mix(spark, documents, mixing_levels(), word_count(), MIX, share=1.0, epochs=2, seed=17)
+    return mixed.select("doc_id", "lang", "source", "n_chars", "pass_number")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import Chunk, text_chunks, words
+from ledgerflow.llm.columns import free_prefix
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import ensure_checkpoint_dir
 
@@ -181,3 +182,28 @@ def near_duplicates(
     groups = connected_components(spark, values.select(F.col("id").alias("node")), links)
     named = values.join(groups, values.id == groups.node).select("print", F.col("component").alias("component_id"))
     return prints.join(named, "print", "left").select("doc_id", "print", "component_id")
+
+
+def keep_one_of_each(spark: SparkSession, documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The documents with the smallest id of each group of near-duplicates.
+
+    All columns stay. Of rows that share an id one stays; rows with a null id stay
+    only if no other document is like them.
+    """
+    prints = documents.select("doc_id", simhash(F.col("text"), shingle).alias("print"))
+    groups = near_duplicates(spark, prints, radius)
+    own = free_prefix(documents.columns)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(f"{own}id")).agg(
+        F.count(F.lit(1)).alias(f"{own}rows")
+    ).checkpoint()
+    same = F.col("doc_id") == F.col(f"{own}id")
+    kept = documents.join(first.where(F.col(f"{own}rows") == 1), same, "left_semi")
+    repeated = first.where(F.col(f"{own}rows") > 1)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    unnamed = groups.where("doc_id is null and component_id is null").select(F.col("print").alias(f"{own}print")).distinct()
+    if not unnamed.isEmpty():
+        printed = documents.where("doc_id is null").withColumn(f"{own}print", simhash(F.col("text"), shingle))
+        alone = printed.join(unnamed, f"{own}print", "left_semi").dropDuplicates([f"{own}print"])
+        kept = kept.unionByName(alone.select(*documents.columns))
+    return kept
