@@ -36,18 +36,16 @@ def page_checks(pages: DataFrame) -> DataFrame:
     requested); ``empty_page``; ``mixed_heights`` (a NULL height or two
     different heights in the list).
     """
-    lst = F.col("data.list")
     page = parse_int_text(F.col("data.page"))
     total = parse_int_text(F.col("data.page_total"))
-    heights = F.transform(lst, lambda x: x["block_height"])
-    mixed = F.exists(lst, lambda x: x.isNull() | x["block_height"].isNull()) | (
-        F.size(F.array_distinct(heights)) > 1
-    )
+    # Read by path, not element by element, so that the scan reads only heights.
+    heights = F.col("data.list.block_height")
+    mixed = F.exists(heights, lambda h: h.isNull()) | (F.size(F.array_distinct(heights)) > 1)
     reason = (
         F.when(F.col("data").isNull(), F.lit("null_body"))
         .when(page.isNull() | total.isNull(), F.lit("bad_page_number"))
         .when(page != F.col("requested_page"), F.lit("page_mismatch"))
-        .when(lst.isNull() | (F.size(lst) == 0), F.lit("empty_page"))
+        .when(heights.isNull() | (F.size(heights) == 0), F.lit("empty_page"))
         .when(mixed, F.lit("mixed_heights"))
     )
     return pages.select(
@@ -160,11 +158,11 @@ def normalize_block_transactions(pages: DataFrame) -> DataFrame:
 def fee_columns(lst: Column) -> list[Column]:
     """``n``, ``total_fees`` (NULL when no fee is known) and ``avg_fee``
     (total / n rounded half to even) of one page's transaction list."""
-    n = F.size(lst).cast("long")
-    known = F.exists(lst, lambda x: x["fee"].isNotNull())
+    fees = lst["fee"]
+    n = F.size(fees).cast("long")
     total = F.when(
-        known,
-        F.aggregate(lst, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["fee"], F.lit(0).cast("long"))),
+        F.exists(fees, lambda fee: fee.isNotNull()),
+        F.aggregate(fees, F.lit(0).cast("long"), lambda acc, fee: acc + F.coalesce(fee, F.lit(0).cast("long"))),
     )
     return [
         n.alias("n"),
@@ -179,6 +177,13 @@ def page_fee_stats(kept: DataFrame) -> DataFrame:
     return kept.select("block_height", "page", *fee_columns(F.col("data.list")))
 
 
+def kept_page_fee_stats(pages: DataFrame) -> DataFrame:
+    """:func:`page_fee_stats` straight from fetched pages: the figures are taken
+    before the first arrival is chosen, so no transaction list is shuffled."""
+    stats = accepted_fetches(pages).select("block_height", "page", "fetch_id", *fee_columns(F.col("data.list")))
+    return first_per_key(stats, PAGE_KEY, [F.col("fetch_id")]).drop("fetch_id")
+
+
 def block_completeness(kept: DataFrame) -> DataFrame:
     """Per block: greatest page total, distinct kept pages within 1..total,
     missing pages and whether the block is complete.

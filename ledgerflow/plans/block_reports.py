@@ -7,7 +7,7 @@ the shared checkpoint root, and return the stored table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import addresses as A
@@ -60,7 +60,7 @@ def normalize_block_transactions(spark: SparkSession, folder: str, out_dir: str
 def page_fee_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One fee statistics row per kept page, written to a statistics table."""
     out = out_dir or new_work_dir(spark, "page_fee_stats")
-    P.page_fee_stats(_kept(spark, folder)).write.parquet(f"{out}/page_fee_stats")
+    P.kept_page_fee_stats(_pages(spark, folder)).write.parquet(f"{out}/page_fee_stats")
     return spark.read.parquet(f"{out}/page_fee_stats")
 
 
@@ -163,54 +163,35 @@ def address_reachability(spark: SparkSession, folder: str, seed: str | None = No
 
 def fee_anomaly_pages(
     spark: SparkSession, folder: str, lookback_blocks: int = 6, threshold: float = 3.0,
-    min_baseline_pages: int = 10,
 ) -> DataFrame:
     """Kept pages whose mean fee deviates strongly from recent pages.
 
-    The baseline of a page in block h is every kept page of blocks
-    h - ``lookback_blocks`` .. h - 1: their mean and standard deviation of
-    per-page mean fees. A page is flagged when its mean lies more than
-    ``threshold`` standard deviations from the baseline mean and the
-    baseline has at least ``min_baseline_pages`` pages. Baselines are built
-    from per-block sums (one row per block), so the trailing window runs
-    over blocks, not pages; the result lists pages to notify about.
+    The baseline of a page is every kept page of the ``lookback_blocks`` blocks
+    delivered before its own, whatever their heights: the mean and standard
+    deviation of the per-page mean fees. A page is flagged when its mean lies more
+    than ``threshold`` standard deviations from the baseline mean; if all baseline
+    pages agree, any other mean is flagged, with a NULL ``z_score``. Only the pages
+    of the first block have no baseline. The trailing window runs over one row of
+    sums per block, not over pages.
     """
-    stats = P.page_fee_stats(_kept(spark, folder)).where(F.col("avg_fee").isNotNull())
+    stats = P.kept_page_fee_stats(_pages(spark, folder)).where(F.col("avg_fee").isNotNull())
+    fee = F.col("avg_fee").cast("double")
     per_block = stats.groupBy("block_height").agg(
-        F.count(F.lit(1)).alias("_k"),
-        F.sum(F.col("avg_fee").cast("double")).alias("_s"),
-        F.sum(F.col("avg_fee").cast("double") ** 2).alias("_ss"),
+        F.count(F.lit(1)).alias("_k"), F.sum(fee).alias("_s"), F.sum(fee ** 2).alias("_ss"),
     )
-    # Each block's sums count toward the baselines of the next blocks: an
-    # explode by the lookback and a per-block aggregation, with no window
-    # that would have to hold every block in one task.
-    contributions = per_block.select(
-        F.explode(F.sequence(F.col("block_height") + 1, F.col("block_height") + lookback_blocks)).alias("block_height"),
-        "_k", "_s", "_ss",
+    recent = Window.orderBy("block_height").rowsBetween(-lookback_blocks, -1)
+    sums = per_block.select("block_height", *[F.sum(c).over(recent).alias(c) for c in ("_k", "_s", "_ss")])
+    mean = F.col("_s") / F.col("_k")
+    baseline = sums.where("_k > 0").select(
+        "block_height", F.col("_k").alias("baseline_pages"), mean.alias("baseline_mean"),
+        F.sqrt(F.greatest(F.lit(0.0), F.col("_ss") / F.col("_k") - mean ** 2)).alias("baseline_std"),
     )
-    baseline = contributions.groupBy("block_height").agg(
-        F.sum("_k").alias("baseline_pages"), F.sum("_s").alias("_bs"), F.sum("_ss").alias("_bss"),
-    ).select(
-        "block_height",
-        "baseline_pages",
-        (F.col("_bs") / F.col("baseline_pages")).alias("baseline_mean"),
-        F.sqrt(
-            F.greatest(
-                F.lit(0.0),
-                F.col("_bss") / F.col("baseline_pages") - (F.col("_bs") / F.col("baseline_pages")) ** 2,
-            )
-        ).alias("baseline_std"),
-    )
-    scored = stats.join(baseline, "block_height").withColumn(
-        "z_score",
-        F.when(
-            F.col("baseline_std") > 0,
-            (F.col("avg_fee") - F.col("baseline_mean")) / F.col("baseline_std"),
-        ),
-    )
-    return scored.where(
-        (F.col("baseline_pages") >= min_baseline_pages) & (F.abs("z_score") > threshold)
-    ).select(
-        "block_height", "page", "n", "avg_fee", "baseline_mean", "baseline_std",
-        F.col("baseline_pages").cast("long").alias("baseline_pages"), "z_score",
+    apart = F.col("avg_fee") - F.col("baseline_mean")
+    return (
+        stats.join(baseline, "block_height")
+        .where(F.abs(apart) > threshold * F.col("baseline_std"))
+        .select(
+            "block_height", "page", "n", "avg_fee", "baseline_mean", "baseline_std", "baseline_pages",
+            F.when(F.col("baseline_std") > 0, apart / F.col("baseline_std")).alias("z_score"),
+        )
     )

@@ -88,6 +88,12 @@ def _versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(done)
 
 
+def _next_version(spark: SparkSession, store: str) -> int:
+    """One above every version folder, also those an interrupted run left."""
+    started = [int(name[2:]) for name in list_dirs(spark, store) if name.startswith("v=")]
+    return 1 + max(started, default=0)
+
+
 def read_state(spark: SparkSession, store: str) -> tuple[int, dict[str, DataFrame]] | None:
     versions = _versions(spark, store)
     if not versions:
@@ -118,8 +124,7 @@ def upsert_card_milestones(
     """
     partials = batch_partials(cards, instances, shipping, txs)
     previous = read_state(spark, store)
-    version = 1 if previous is None else previous[0] + 1
-    base = f"{store}/v={version:06d}"
+    base = f"{store}/v={_next_version(spark, store):06d}"
     merged = {}
     for name, part in partials.items():
         table = part if previous is None else _merge(previous[1][name], part, STATE_KEYS[name])

@@ -77,20 +77,18 @@ def load_csv_folder(
 ) -> DataFrame:
     """Register every top-level ``.csv`` file of ``folder`` as a temp view named
     by its stem (replacing an older view of that name) and return one row per
-    table with its row count. Fails if any row of any file is malformed."""
+    table with its row count. Fails if any row of any file is malformed, before
+    any view is replaced."""
     declared = schemas.TABLES if declared is None else declared
-    counts = []
+    tables, counts = {}, []
     for path in list_files(spark, folder, ".csv"):
         stem = os.path.splitext(os.path.basename(path))[0]
         df = read_strict_csv(spark, path, declared.get(stem))
+        tables[stem] = df
+        counts.append((stem, full_parse_count(df).first().n_rows))
+    for stem, df in tables.items():
         df.createOrReplaceTempView(stem)
-        counts.append(full_parse_count(df).select(F.lit(stem).alias("table_name"), "n_rows"))
-    if not counts:
-        return spark.createDataFrame([], "table_name string, n_rows bigint")
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
 # Reference SQL (DuckDB, tables as views under their names): the row counts a

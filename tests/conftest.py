@@ -5,16 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerflow.session import builder_with_defaults
-
-TABLES = (
-    "card", "card_instance", "card_instance_shipping", "card_transactions",
-    "rate_snapshots", "block_pages",
-)
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
+from table_access import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,13 +33,3 @@ def sf001():
 def odd():
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_dir(), "odd")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -1,25 +1,12 @@
 """Base58Check round trips: encoded payloads validate, altered ones do not."""
 
-import hashlib
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from base58_encoding import encode_check
 from ledgerflow.functions.base58check import ALPHABET, is_valid_address
 
 
-def encode_check(payload: bytes) -> str:
-    """Base58Check encoding, written here only to produce test inputs."""
-    raw = payload + hashlib.sha256(hashlib.sha256(payload).digest()).digest()[:4]
-    number = int.from_bytes(raw, "big")
-    digits = ""
-    while number:
-        number, rest = divmod(number, 58)
-        digits = ALPHABET[rest] + digits
-    zeros = len(raw) - len(raw.lstrip(b"\x00"))
-    return "1" * zeros + digits
-
-
 payloads = st.builds(lambda z, b: b"\x00" * z + b, st.integers(0, 3), st.binary(max_size=40))
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 import page_model as model
-from conftest import data_dir, duck
+from table_access import data_dir, duck
 from helpers import assert_matches_sql, assert_same_rows, rows_of_spark
 from ledgerflow.operators import addresses as AD
 from ledgerflow.operators import pages as P

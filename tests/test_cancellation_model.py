@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_access import data_dir
 from ledgerflow.operators import cancellation as K
 from ledgerflow.plans import card_reports
 from ledgerflow.sources.rates import usd_rates_latest

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck
+from table_access import duck
 from helpers import assert_matches_sql
 from ledgerflow.operators import cards, merchants, quality, shipping, spending
 from ledgerflow.plans import card_reports as CR
@@ -59,7 +59,7 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, folder_name):
     import os
 
-    from conftest import data_dir
+    from table_access import data_dir
 
     folder = os.path.join(data_dir(), folder_name)
     assert_matches_sql(job(spark, folder), duck(folder), sql, job.__name__)
@@ -79,7 +79,7 @@ def _rank_within(sample, q, value):
 def test_adoption_quantiles_within_rank_bound(spark, folder_name):
     import os
 
-    from conftest import data_dir
+    from table_access import data_dir
 
     folder = os.path.join(data_dir(), folder_name)
     ms = CR.build_milestones(spark, folder).collect()
@@ -106,7 +106,7 @@ def test_distinct_cards_estimate_within_bound(spark, folder_name):
 
     from pyspark.sql import functions as F
 
-    from conftest import data_dir
+    from table_access import data_dir
     from ledgerflow.sources.tables import read_table
 
     folder = os.path.join(data_dir(), folder_name)

@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from base58_encoding import encode_check
+from table_access import data_dir
 
 from ledgerflow import schemas
 from ledgerflow.functions.base58check import is_valid_address
@@ -163,20 +164,20 @@ def test_rank_shares_ties_and_spreads_ranges(spark):
     assert ranked == {3: 1, 0: 2, 1: 2, 2: 4, 5: 4, 6: 4, 4: 7}
 
 
+OWN = encode_check(b"\x00" + bytes(range(40, 60)))
 ADDRESSES = [
-    ("15282N4BYEwYh3j1dTgJu64Ey5qWn9Po9F", True),
-    ("5282N4BYEwYh3j1dTgJu64Ey5qWn9Po9F", False),
-    ("not_a_Bitcoin_address", False),
-    ("1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNa", True),
-    ("3J98t1WpEZ73CNmQviecrnyiWrnqRhWNLy", True),
-    ("bc1qw508d6qejxtdg4y5r3zarvary0c5xw7kv8f3t4", False),
-    ("1111111111111111111114oLvT2", True),
-    ("1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNb", False),
-    ("3QJmnh", True),
+    (OWN, True),
+    (OWN[1:], False),
+    ("no address at all", False),
+    (encode_check(b"\x05" + bytes(range(20))), True),
+    ("bc1" + OWN[3:].lower(), False),
+    (encode_check(b"\x00" * 21), True),
+    (OWN[:-1] + ("b" if OWN[-1] != "b" else "c"), False),
+    (encode_check(b""), True),
     ("", False),
-    ("15282N4BYEwYh3j1dTgJu64Ey5qWn9Po9F\n", True),
-    (" 15282N4BYEwYh3j1dTgJu64Ey5qWn9Po9F", False),
-    ("15282N4BYEwYh3j1dTgJu64Ey5qWn9Po9Fé", False),
+    (OWN + "\n", True),
+    (" " + OWN, False),
+    (OWN + "é", False),
 ]
 
 
@@ -303,16 +304,16 @@ def test_fee_anomaly_flags_a_page_far_from_recent_blocks(spark, tmp_path):
 
     rows = []
     fetch = 0
-    for h in range(100, 108):
+    for h in range(100, 900, 100):
         for p in range(1, 4):
             fetch += 1
-            fee = 10 + (p % 2) if not (h == 107 and p == 2) else 500
+            fee = 10 + (p % 2) if not (h == 800 and p == 2) else 500
             lst = [tx(h, fee), tx(h, fee)]
             rows.append((fetch, D(2020, 1, 1), p, {"page": str(p), "page_total": "3", "list": lst}))
     folder = str(tmp_path)
     page_rows(spark, rows).write.parquet(f"{folder}/block_pages.parquet")
-    flagged = [(r.block_height, r.page) for r in fee_anomaly_pages(spark, folder, min_baseline_pages=6).collect()]
-    assert flagged == [(107, 2)]
+    flagged = [(r.block_height, r.page) for r in fee_anomaly_pages(spark, folder).collect()]
+    assert flagged == [(800, 2)]
 
 
 def test_named_sql_reports_chain_by_view(spark):

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from table_access import data_dir
 from helpers import assert_same_rows, rows_of_spark
 from ledgerflow.operators import cards as C
 from ledgerflow.plans import card_reports as CR

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_access import data_dir
 from helpers import assert_same_rows, rows_of_spark
 from ledgerflow.operators import cards as C
 from ledgerflow.operators import merchants as M
