@@ -117,8 +117,9 @@ def spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 class WordIds:
     """Ids of the words met so far, found by the words' 64-bit hashes."""
 
-    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], added: dict[str, int]):
-        self.encode_words, self.added = encode_words, added
+    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], added: dict[str, int],
+                 remembered: int = REMEMBERED):
+        self.encode_words, self.added, self.remembered = encode_words, added, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -128,7 +129,7 @@ class WordIds:
 
     def find(self, p: Pretokens) -> np.ndarray:
         """Place of each pre-token in ``starts`` and ``counts``; -1 for added tokens."""
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > self.remembered:
             self.forget()
         keys = p.keys()
         slots = keys % np.uint64(SLOTS)

@@ -33,12 +33,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import text_chunks
 from ledgerflow.llm.bpe import WordIds, spans
+from ledgerflow.operators.keys import checked_broadcast
 
 # Ids after which a shard is closed, bits of the slots that count its pairs, how
 # often a pair must occur to become a rule, and the share of the sequence (one
 # in so many symbols) that a round must save for another to follow.
 SHARD_IDS, SLOT_BITS, FREQUENT, WORTH = 1 << 20, 20, 8, 200
 
+# Distinct words a task remembers (about 120 MB): the library is slow on new ones.
+REMEMBERED = 2_000_000
+
 SHARD_SCHEMA = "first_doc long, part int, number int, base int, n_ids long, data binary"
 
 
@@ -171,7 +175,7 @@ def library_word_ids(path: str) -> tuple[WordIds, int]:
         found = [x.ids for x in tokenizer.encode_batch_fast([x.decode() for x in spelled], add_special_tokens=False)]
         return np.array([i for x in found for i in x], np.int32), np.array([len(x) for x in found], np.int64)
 
-    return WordIds(encode_words, added), tokenizer.get_vocab_size()
+    return WordIds(encode_words, added, REMEMBERED), tokenizer.get_vocab_size()
 
 
 def write_token_ids(
@@ -249,6 +253,6 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     docs = shards.select("first_doc", "part", "base", "data").mapInArrow(
         unpack, "doc_id long, first_doc long, part int, inner long, n_tokens long, ids binary"
     )
-    return docs.join(starts, F.col("first_doc").eqNullSafe(F.col("at")) & (F.col("part") == F.col("of"))).select(
+    return docs.join(checked_broadcast(starts), F.col("first_doc").eqNullSafe(F.col("at")) & (F.col("part") == F.col("of"))).select(
         "doc_id", (F.col("before") + F.col("inner")).alias("start"), "n_tokens", "ids"
     )
