@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.columns import free_prefix
+from ledgerflow.operators.keys import checked_broadcast
 from ledgerflow.session import ensure_checkpoint_dir
 
 # Slices of the hash range of each leaf.
@@ -87,7 +88,7 @@ def mix(
     whole = F.when(F.col("tokens") > 0, F.floor((F.col("budget") + 0.5) / F.col("tokens"))).otherwise(0)
     plan = plan.withColumn("whole", whole).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens")).drop("tokens").checkpoint()
 
-    drawn = sizes.join(plan, path).withColumn("draw", _draw("doc_id", F.col("whole"), seed))
+    drawn = sizes.join(checked_broadcast(plan), path).withColumn("draw", _draw("doc_id", F.col("whole"), seed))
     slices = drawn.withColumn("slice", F.floor(F.col("draw") / F.lit((1 << 63) // SLICES)))
     sums = slices.groupBy(*path, "slice").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"))
     before = F.sum("n").over(Window.partitionBy(*path).orderBy("slice")) - F.col("n")
@@ -102,7 +103,7 @@ def mix(
         *[F.col(c).alias(f"{own}{c}") for c in path], F.col("whole").alias(f"{own}whole"),
         F.coalesce("last", "start", F.lit(-1)).alias(f"{own}last"),
     )
-    taken = documents.join(limits, [F.col(f"{own}{n}") == x for n, x in named.items()])
+    taken = documents.join(checked_broadcast(limits), [F.col(f"{own}{n}") == x for n, x in named.items()])
     more = _draw("doc_id", F.col(f"{own}whole"), seed) <= F.col(f"{own}last")
     copies = F.least(F.col(f"{own}whole") + more.cast("long"), F.lit(epochs))
     return taken.where(copies > 0).select(
