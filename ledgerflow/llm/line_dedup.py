@@ -9,12 +9,13 @@ their first ``size - ceil(threshold * size) + 1`` shingles. Rare ones come first
 here, by a count sketch of fixed size over all lines, so common passages seldom
 bring lines together. Then:
 
-1. shingles in the prefixes of at least two different sets are found by one
-   aggregation; a bit map of fixed size lets the second pass over the texts drop
-   nearly all other lines before anything is shuffled;
-2. the remaining lines meet by shingle, in order. Each looks for one earlier line
-   that passes the length, positional and bit-signature filters, from the
-   earliest on, so a group of near copies yields about one pair a line;
+1. each task packs the shingles of its prefixes, eight bytes each, and sends them
+   by hash range; what two different lines share is marked in a bit map of fixed
+   size. The map only spares work: where it fills up, more lines go on to step 2;
+2. lines with a marked shingle in their prefix meet by shingle, in order. Each looks
+   for one earlier line that passes the length, positional and bit-signature
+   filters, from the earliest on, so a group of near copies yields about one pair
+   a line;
 3. these pairs are verified. Lines whose pairs all fail are compared with every
    earlier line that passes the filters.
 """
@@ -22,154 +23,252 @@ bring lines together. Then:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import Chunk, mix, span_hashes, text_chunks, words
+from ledgerflow.llm.arrays import Chunk, span_hashes, text_chunks, words
 from ledgerflow.llm.columns import free_prefix
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import ensure_checkpoint_dir, new_work_dir
 
 SHINGLE = 5
-# Counters of the rarity sketch, and bits of the map of shared shingles.
-COUNTERS, MAP_BITS = 1 << 18, 26
-
-LINE_SCHEMA = "doc_id long, line int, key long, size int, prefix array<long>"
-SHARED_SCHEMA = "doc_id long, line int, key long, size int, shingles array<long>, prefix array<long>, places array<int>, bits array<long>"
-
-
-def line_shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each line with words: hashes, line of each, and the
-    document and number of each line."""
+# A shingle is known by 48 bits of its hash, which leaves room to sort it together
+# with its rank of rarity (4 bits) and its line (12 bits) as one number.
+HASH_BITS, BLOCK = 48, 1 << 12
+# Counters of the rarity sketch, and bits of the map of shared shingles. Both are
+# cut into parts that tasks add up on their own.
+COUNTERS, COUNTER_PARTS = 1 << 21, 64
+MAP_BITS, MAP_PARTS = 27, 1024
+# Packed shingles that a task holds before it sends them on.
+HELD = 1 << 22
+
+LINE_SCHEMA = "doc_id long, line int, key long, size int, words binary, prefix array<long>, places array<int>, bits array<long>"
+
+
+@dataclass
+class Lines:
+    """The lines with words of a chunk: the document and number of each, a hash of
+    its words, its place in the text, and where its words stand in the hashes of all
+    words."""
+
+    owner: np.ndarray
+    number: np.ndarray
+    key: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    spelled: np.ndarray
+    head: np.ndarray
+    count: np.ndarray
+
+    def shingles(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the shingles of the chosen lines, with repeats, and the index of
+        each one's line among those chosen."""
+        head, count = self.head[chosen], self.count[chosen]
+        windows = np.maximum(count - SHINGLE + 1, 1)
+        line = np.repeat(np.arange(len(head)), windows)
+        first = np.arange(len(line)) + np.repeat(head - np.cumsum(windows) + windows, windows)
+        last = np.minimum(first + SHINGLE, np.repeat(head + count, windows))
+        return span_hashes(self.spelled, first, last) >> np.uint64(64 - HASH_BITS), line
+
+
+def chunk_lines(chunk: Chunk) -> Lines:
     starts, ends, firsts = words(chunk)
     spelled = span_hashes(chunk.data, starts, ends)
-    owner_of_word = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    newlines = np.concatenate([[0], np.cumsum(chunk.data == 10)])
-    number_of_word = newlines[starts] - newlines[chunk.offsets[:-1]][owner_of_word]
-    if not len(starts):
-        none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, none
-    head = np.flatnonzero(np.r_[True, (owner_of_word[1:] != owner_of_word[:-1]) | (number_of_word[1:] != number_of_word[:-1])])
+    owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    newlines = np.flatnonzero(chunk.data == 10)
+    number = np.searchsorted(newlines, starts) - np.searchsorted(newlines, chunk.offsets[:-1])[owner]
+    new = np.ones(len(starts), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (number[1:] != number[:-1])
+    head = np.flatnonzero(new)
     count = np.diff(np.r_[head, len(starts)])
-    windows = np.maximum(count - SHINGLE + 1, 1)
-    line = np.repeat(np.arange(len(head)), windows)
-    first = head[line] + np.arange(len(line)) - np.repeat(np.cumsum(windows) - windows, windows)
-    last = np.minimum(first + SHINGLE, (head + count)[line])
-    hashes = span_hashes(spelled, first, last)
-    order = np.lexsort((hashes, line))
-    hashes, line = hashes[order], line[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])]
-    return hashes[new], line[new], owner_of_word[head], number_of_word[head]
+    key = span_hashes(spelled, head, head + count)
+    return Lines(owner[head], number[head], key, starts[head], ends[head + count - 1], spelled, head, count)
 
 
 def prefix_sizes(sizes: np.ndarray, threshold: float) -> np.ndarray:
     return sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
 
 
-def rarest_first(hashes: np.ndarray, line: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Order that puts each line's rare shingles first, ties by hash."""
-    return np.lexsort((hashes, counts[hashes % np.uint64(COUNTERS)], line))
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; on whole numbers, sorting beats ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
+def rarest_first(hashes: np.ndarray, line: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, rare ones first and ties by hash: hashes,
+    place of each in its line, and the size of each line."""
+    packed = hashes | ranks[hashes & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(HASH_BITS)
+    packed |= (line % BLOCK).astype(np.uint64) << np.uint64(HASH_BITS + 4)
+    n_lines, found, sizes = int(line[-1]) + 1, [], []
+    borders = np.searchsorted(line, np.arange(0, n_lines + BLOCK, BLOCK))
+    for lo, hi in zip(borders[:-1], borders[1:]):
+        block = distinct(packed[lo:hi])
+        found.append(block)
+        sizes.append(np.bincount((block >> np.uint64(HASH_BITS + 4)).astype(np.int64)))
+    packed, size = np.concatenate(found), np.concatenate(sizes)
+    place = np.arange(len(packed)) - np.repeat(np.cumsum(size) - size, size)
+    return packed & np.uint64((1 << HASH_BITS) - 1), place, size
 
 
-def count_shingles(documents: DataFrame) -> np.ndarray:
-    """Count sketch of the shingles of all lines: ``COUNTERS`` sums."""
+def shingle_ranks(documents: DataFrame) -> np.ndarray:
+    """Rank of rarity, from 0 to 15, of each counter of a sketch that counts the
+    shingles of all lines, up to 255 in a task: how far it lies above what chance
+    explains."""
+    width = COUNTERS // COUNTER_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for chunk in text_chunks(batch.column(0)):
-                hashes = line_shingles(chunk)[0]
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
+                hashes = chunk_lines(chunk).shingles()[0]
+                np.add.at(total, (hashes & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
+        for part in np.flatnonzero(total.reshape(COUNTER_PARTS, width).any(1)):
+            counts = np.minimum(total[part * width : (part + 1) * width], 255).astype(np.uint8).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts])], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                total = totals.setdefault(part, np.zeros(width, np.int64))
+                total += np.frombuffer(counts.as_buffer(), np.uint8)
+        for part, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()])], ["part", "counts"])
 
-    found = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    schema = "part int, counts binary"
+    totals = np.zeros((COUNTER_PARTS, width), np.int64)
+    for row in documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        totals[row.part] = np.frombuffer(row.counts, np.int64)
+    usual = max(float(np.median(totals)), 1.0)
+    above = np.maximum(totals.ravel() - usual, 0) / np.sqrt(usual)
+    return np.minimum(3 * np.log2(1 + above), 15).astype(np.uint8)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values))
+def outermost(packed: np.ndarray) -> np.ndarray:
+    """Of packed shingles, the least and the greatest with the same upper half."""
+    packed = distinct(packed)
+    half = packed >> np.uint64(32)
+    change = half[1:] != half[:-1]
+    return packed[np.r_[True, change] | np.r_[change, True]] if len(packed) else packed
 
 
-def list_lines(documents: DataFrame, counts, threshold: float) -> DataFrame:
-    """Every line with words: its place, the hash of its set, and its prefix."""
+def shared_map(documents: DataFrame, ranks, threshold: float) -> np.ndarray:
+    """Bit map of the shingles found in the prefixes of different lines.
+
+    A shingle is packed as 32 bits of its hash and 32 bits of its line's."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def sent() -> pa.RecordBatch:
+            found = outermost(np.concatenate(held))
+            borders = np.searchsorted(found >> np.uint64(54), np.arange(MAP_PARTS + 1))
+            parts = np.flatnonzero(np.diff(borders))
+            blobs = [found[borders[i] : borders[i + 1]].tobytes() for i in parts]
+            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(blobs, pa.binary())], ["part", "packed"])
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for chunk in text_chunks(batch.column(1)):
-                hashes, line, owner, number = line_shingles(chunk)
-                if not len(hashes):
+            for chunk in text_chunks(batch.column(0)):
+                lines = chunk_lines(chunk)
+                if not len(lines.key):
                     continue
-                heads = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                sizes = np.diff(np.r_[heads, len(line)])
-                key = mix(np.add.reduceat(mix(hashes.copy()), heads))
-                order = rarest_first(hashes, line, counts.value)
-                room = prefix_sizes(sizes, threshold)
-                inside = np.arange(len(line)) - np.repeat(heads, sizes) < np.repeat(room, sizes)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[chunk.first : chunk.last][owner].astype(np.int64)), pa.array(number, pa.int32()),
-                    pa.array(key.view(np.int64)), pa.array(sizes, pa.int32()),
-                    _lists(hashes[order][inside].view(np.int64), room),
-                ], ["doc_id", "line", "key", "size", "prefix"])
+                hashes, place, size = rarest_first(*lines.shingles(), ranks.value)
+                inside = place < np.repeat(prefix_sizes(size, threshold), size)
+                line = np.repeat(lines.key & np.uint64(0xFFFFFFFF), size)[inside]
+                held.append(hashes[inside] >> np.uint64(HASH_BITS - 32) << np.uint64(32) | line)
+                if sum(map(len, held)) > HELD:
+                    yield sent()
+                    held.clear()
+        if held:
+            yield sent()
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, np.zeros(0, np.uint64)
+
+        def bits() -> pa.RecordBatch:
+            half = held >> np.uint64(32)
+            shared = half[1:][half[1:] == half[:-1]] >> np.uint64(32 - MAP_BITS)
+            own = np.zeros((1 << MAP_BITS) // MAP_PARTS, np.uint8)
+            own[(shared % np.uint64(len(own))).astype(np.int64)] = 1
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(own).tobytes()])], ["part", "packed"])
 
-    return documents.select("doc_id", "text").mapInArrow(listed, LINE_SCHEMA)
+        for batch in batches:
+            numbers = batch["part"].to_numpy()
+            for number in np.unique(numbers):
+                if part is not None and number != part:
+                    yield bits()
+                    held = held[:0]
+                part = int(number)
+                new = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["packed"].filter(pa.array(numbers == number))]
+                held = outermost(np.concatenate([held, *new]))
+        if part is not None:
+            yield bits()
+
+    schema = "part int, packed binary"
+    sent = documents.select("text").mapInArrow(packed, schema).repartition("part").sortWithinPartitions("part")
+    found = np.zeros((MAP_PARTS, (1 << MAP_BITS) // MAP_PARTS // 8), np.uint8)
+    for row in sent.mapInArrow(marked, schema).collect():
+        found[row.part] = np.frombuffer(row.packed, np.uint8)
+    return found.ravel()
 
 
-def shared_map(lines: DataFrame) -> np.ndarray:
-    """Bit map of the shingles found in the prefixes of different sets."""
-    postings = lines.select("key", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b")
-    top = F.shiftrightunsigned("shingle", 64 - MAP_BITS)
-    found = (
-        shared.select(F.shiftright(top, 5).alias("slot"), top.bitwiseAND(F.lit(31)).alias("bit"))
-        .groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, cast(bit as int))")).alias("bits")).toArrow()
-    )
-    bits = np.zeros(1 << MAP_BITS - 5, np.uint32)
-    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    return bits
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values))
 
 
-def list_shared(documents: DataFrame, counts, bits, threshold: float) -> DataFrame:
-    """The lines with a shared shingle in their prefix, with all their shingles."""
+def list_lines(documents: DataFrame, ranks, bits, threshold: float) -> DataFrame:
+    """Every line with words: its place and the hash of its words. Those with a
+    shared shingle in their prefix also have their words and what the search needs."""
+    names = [x.split()[0] for x in LINE_SCHEMA.split(", ")]
+    kinds = [pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+
+    def is_marked(hashes: np.ndarray) -> np.ndarray:
+        at = (hashes >> np.uint64(HASH_BITS - MAP_BITS)).astype(np.int64)
+        return (bits.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for chunk in text_chunks(batch.column(1)):
-                hashes, line, owner, number = line_shingles(chunk)
-                if not len(hashes):
-                    continue
-                heads = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                sizes = np.diff(np.r_[heads, len(line)])
-                key = mix(np.add.reduceat(mix(hashes.copy()), heads))
-                ordered = hashes[rarest_first(hashes, line, counts.value)]
-                place = np.arange(len(line)) - np.repeat(heads, sizes)
-                top = (ordered >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                shared = (bits.value[top >> 5] >> (top & 31).astype(np.uint32) & 1).astype(bool)
-                shared &= place < np.repeat(prefix_sizes(sizes, threshold), sizes)
-                kept = np.flatnonzero(np.add.reduceat(shared, heads))
-                if not len(kept):
+                lines = chunk_lines(chunk)
+                if not len(lines.key):
                     continue
-                of_kept = np.isin(line, kept)
-                # Signature: the parity, in 256 bits, of the shingles that fall on each bit.
-                slot = line[of_kept] * 256 + (ordered[of_kept] % np.uint64(256)).astype(np.int64)
-                parity = np.bincount(slot, minlength=256 * len(heads)).reshape(-1, 256)[kept] % 2
-                signature = np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[chunk.first : chunk.last][owner[kept]].astype(np.int64)), pa.array(number[kept], pa.int32()),
-                    pa.array(key[kept].view(np.int64)), pa.array(sizes[kept], pa.int32()),
-                    _lists(ordered[of_kept].view(np.int64), sizes[kept]),
-                    _lists(ordered[shared].view(np.int64), np.add.reduceat(shared.astype(np.int64), heads)[kept]),
-                    _lists(place[shared].astype(np.int32), np.add.reduceat(shared.astype(np.int64), heads)[kept]),
-                    _lists(signature.ravel(), np.full(len(kept), 4)),
-                ], ["doc_id", "line", "key", "size", "shingles", "prefix", "places", "bits"])
-
-    return documents.select("doc_id", "text").mapInArrow(listed, SHARED_SCHEMA)
+                places = [
+                    ids[chunk.first : chunk.last][lines.owner].astype(np.int64),
+                    lines.number.astype(np.int32), lines.key.view(np.int64),
+                ]
+                hashes, line = lines.shingles()
+                kept = np.flatnonzero(np.bincount(line[is_marked(hashes)]))
+                if len(kept):
+                    hashes, place, size = rarest_first(*lines.shingles(kept), ranks.value)
+                    shared = is_marked(hashes) & (place < np.repeat(prefix_sizes(size, threshold), size))
+                    n_shared = np.add.reduceat(shared.astype(np.int64), np.cumsum(size) - size)
+                    some = n_shared > 0
+                    of_some = np.repeat(some, size)
+                    kept, n_shared, size = kept[some], n_shared[some], size[some]
+                if len(kept):
+                    # Signature: the parity, in 256 bits, of the shingles that fall on each bit.
+                    slot = np.repeat(np.arange(len(kept)) * 256, size) + (hashes[of_some] % np.uint64(256)).astype(np.int64)
+                    parity = np.bincount(slot, minlength=256 * len(kept)).reshape(-1, 256) % 2
+                    signature = np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([
+                        *(pa.array(x[kept]) for x in places), pa.array(size, pa.int32()),
+                        pa.array([chunk.data[a:b].tobytes() for a, b in zip(lines.start[kept], lines.end[kept])], pa.binary()),
+                        _lists(hashes[shared].view(np.int64), n_shared),
+                        _lists(place[shared].astype(np.int32), n_shared), _lists(signature.ravel(), np.full(len(kept), 4)),
+                    ], names)
+                rest = np.ones(len(lines.key), bool)
+                rest[kept] = False
+                n = int(rest.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(x[rest]) for x in places), pa.nulls(n, pa.int32()), *(pa.nulls(n, kind) for kind in kinds)], names
+                )
+
+    return documents.select("doc_id", "text").mapInArrow(listed, LINE_SCHEMA)
 
 
 def candidates(run: dict[str, np.ndarray], threshold: float, every: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -225,21 +324,69 @@ def find_pairs(postings: DataFrame, threshold: float, every: bool) -> DataFrame:
     return ordered.mapInArrow(search, "key long, earlier long").distinct()
 
 
-def similar_sets(shared: DataFrame, threshold: float) -> DataFrame:
-    """Keys of the sets that have an earlier similar set."""
-    sets = shared.groupBy("key").agg(F.min_by(F.struct(*[c for c in shared.columns if c != "key"]), F.struct("doc_id", "line")).alias("x"))
-    sets = sets.select("key", "x.*").checkpoint()
-    met = sets.select(
-        "key", "doc_id", "line", "size", *[F.col("bits")[i].alias(f"bits{i}") for i in range(4)],
-        F.explode(F.arrays_zip("prefix", "places")).alias("at"),
+def lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and ``words`` of the lines with one of the keys, once each. A bit map
+    of fixed size keeps nearly all other lines out of the shuffle."""
+    top = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    found = (
+        keys.select(F.shiftright(top, 5).alias("slot"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 31 as int))").alias("bit"))
+        .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    )
+    bits = np.zeros(1 << MAP_BITS - 5, np.uint32)
+    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+    sent = keys.sparkSession.sparkContext.broadcast(bits)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
+            at = (batch["key"].to_numpy()[firsts].view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+            yield batch.take(pa.array(firsts[(sent.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)]))
+
+    return lines.select("key", "words").mapInArrow(chosen, "key long, words binary").dropDuplicates(["key"])
+
+
+def are_similar(first: pa.Array, second: pa.Array, threshold: float) -> np.ndarray:
+    """Whether the lines at the same place of two columns reach the threshold."""
+    n, hashes, rows = len(first), [], []
+    both = pa.concat_arrays([x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in (first, second)])
+    for chunk in text_chunks(both.cast(pa.large_binary()).cast(pa.large_string())):
+        lines = chunk_lines(chunk)
+        found, line = lines.shingles()
+        hashes.append(found)
+        rows.append(lines.owner[line] + chunk.first)
+    if not n:
+        return np.zeros(0, bool)
+    shingle, row = np.concatenate(hashes), np.concatenate(rows)
+    order = np.lexsort((row, shingle, row % n))
+    shingle, row = shingle[order], row[order]
+    new = np.r_[True, (shingle[1:] != shingle[:-1]) | (row[1:] != row[:-1])]
+    shingle, row = shingle[new], row[new]
+    total = np.bincount(row % n, minlength=n)
+    # A shingle of both lines stands twice in a row.
+    common = np.bincount(row[1:][(shingle[1:] == shingle[:-1]) & (row[1:] == row[:-1] + n)] % n, minlength=n)
+    return common >= threshold * (total - common) - 1e-9
+
+
+def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
+    """Keys of the lines that have an earlier similar line with other words."""
+    about = F.struct("doc_id", "line", "size", "bits", "prefix", "places")
+    met = lines.groupBy("key").agg(F.min_by(about, F.struct("doc_id", "line")).alias("x")).select(
+        "key", "x.doc_id", "x.line", "x.size", *[F.col("x.bits")[i].alias(f"bits{i}") for i in range(4)],
+        F.explode(F.arrays_zip("x.prefix", "x.places")).alias("at"),
     ).select("*", F.col("at.prefix").alias("shingle"), F.col("at.places").alias("place")).drop("at")
 
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = are_similar(batch["a"], batch["b"], threshold)
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(similar)], ["key", "similar"])
+
     def verified(pairs: DataFrame) -> DataFrame:
-        a = sets.select("key", F.col("shingles").alias("a"))
-        b = sets.select(F.col("key").alias("earlier"), F.col("shingles").alias("b"))
-        both = F.size(F.array_intersect("a", "b"))
-        similar = both >= threshold * (F.size("a") + F.size("b") - both) - 1e-9
-        return pairs.join(a, "key").join(b, "earlier").groupBy("key").agg(F.max(similar).alias("similar"))
+        pairs = pairs.checkpoint()
+        known = lines_of(lines, pairs.select("key").union(pairs.select("earlier")))
+        a = known.select("key", F.col("words").alias("a"))
+        b = known.select(F.col("key").alias("earlier"), F.col("words").alias("b"))
+        texts = pairs.join(a, "key").join(b, "earlier").select("key", "a", "b")
+        return texts.mapInArrow(compared, "key long, similar boolean").groupBy("key").agg(F.max("similar").alias("similar"))
 
     first = verified(find_pairs(met.withColumn("open", F.lit(True)), threshold, every=False)).checkpoint()
     found, failed = first.where("similar").select("key"), first.where("not similar").select("key", F.lit(True).alias("open"))
@@ -257,10 +404,12 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, threshold: float =
     """
     ensure_checkpoint_dir(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    counts = spark.sparkContext.broadcast(count_shingles(documents))
-    lines = list_lines(documents, counts, threshold).checkpoint()
-    bits = spark.sparkContext.broadcast(shared_map(lines))
-    similar = similar_sets(list_shared(documents, counts, bits, threshold), threshold)
+    ranks = spark.sparkContext.broadcast(shingle_ranks(documents))
+    bits = spark.sparkContext.broadcast(shared_map(documents, ranks, threshold))
+    path = new_work_dir(spark, "lines")
+    list_lines(documents, ranks, bits, threshold).write.parquet(path, compression="zstd")
+    lines = spark.read.parquet(path)
+    similar = similar_lines(lines.where("size is not null"), threshold)
     places = lines.select("doc_id", "line", "key")
     copies = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     known = copies.where("n > 1").select("key", "first").join(similar.withColumn("similar", F.lit(True)), "key", "full")
