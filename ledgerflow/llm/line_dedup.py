@@ -27,6 +27,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,6 +158,16 @@ def outermost(packed: np.ndarray) -> np.ndarray:
     return packed[np.r_[True, change] | np.r_[change, True]] if len(packed) else packed
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Sorted 64-bit numbers as all first bytes, all second ones and so on: the upper
+    bytes hardly change, so Spark's compression shrinks them."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def shared_map(documents: DataFrame, ranks, threshold: float) -> np.ndarray:
     """Bit map of the shingles found in the prefixes of different lines.
 
@@ -168,7 +180,7 @@ def shared_map(documents: DataFrame, ranks, threshold: float) -> np.ndarray:
             found = outermost(np.concatenate(held))
             borders = np.searchsorted(found >> np.uint64(54), np.arange(MAP_PARTS + 1))
             parts = np.flatnonzero(np.diff(borders))
-            blobs = [found[borders[i] : borders[i + 1]].tobytes() for i in parts]
+            blobs = [planes(found[borders[i] : borders[i + 1]]) for i in parts]
             return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(blobs, pa.binary())], ["part", "packed"])
 
         for batch in batches:
@@ -203,7 +215,7 @@ def shared_map(documents: DataFrame, ranks, threshold: float) -> np.ndarray:
                     yield bits()
                     held = held[:0]
                 part = int(number)
-                new = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["packed"].filter(pa.array(numbers == number))]
+                new = [from_planes(x) for x in batch["packed"].filter(pa.array(numbers == number))]
                 held = outermost(np.concatenate([held, *new]))
         if part is not None:
             yield bits()
@@ -324,25 +336,51 @@ def find_pairs(postings: DataFrame, threshold: float, every: bool) -> DataFrame:
     return ordered.mapInArrow(search, "key long, earlier long").distinct()
 
 
-def lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """``key`` and ``words`` of the lines with one of the keys, once each. A bit map
-    of fixed size keeps nearly all other lines out of the shuffle."""
-    top = F.shiftrightunsigned("key", 64 - MAP_BITS)
+def mark(hashes: DataFrame) -> Broadcast:
+    """A bit map of fixed size of a column of 64-bit hashes, for the tasks."""
+    top = F.shiftrightunsigned(hashes.columns[0], 64 - MAP_BITS)
     found = (
-        keys.select(F.shiftright(top, 5).alias("slot"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 31 as int))").alias("bit"))
-        .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+        hashes.select(F.shiftright(top, 5).alias("slot"), top.bitwiseAND(F.lit(31)).cast("int").alias("bit"))
+        .groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
     )
     bits = np.zeros(1 << MAP_BITS - 5, np.uint32)
     bits[found["slot"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    sent = keys.sparkSession.sparkContext.broadcast(bits)
+    return hashes.sparkSession.sparkContext.broadcast(bits)
+
+
+def are_marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = (hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (bits[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)
+
+
+def lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines with one of the keys, once each, and few others: the bit map keeps
+    those out of the shuffle."""
+    marks = mark(keys)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
+            yield batch.take(pa.array(firsts[are_marked(keys, marks.value)]))
+
+    return lines.mapInArrow(chosen, lines.schema).dropDuplicates(["key"])
+
+
+def lines_meeting(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """All lines that share a shingle of their prefix with a line of the keys, and
+    few others."""
+    shingles = lines_of(lines.select("key", "prefix"), keys).select(F.explode("prefix").alias("shingle"))
+    marks = mark(shingles.select(F.shiftleft("shingle", 64 - HASH_BITS).alias("shingle")))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
-            at = (batch["key"].to_numpy()[firsts].view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-            yield batch.take(pa.array(firsts[(sent.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)]))
+            if batch.num_rows:
+                sizes = pc.list_value_length(batch["prefix"]).to_numpy()
+                shingles = pc.list_flatten(batch["prefix"]).to_numpy() << (64 - HASH_BITS)
+                met = np.logical_or.reduceat(are_marked(shingles, marks.value), np.cumsum(sizes) - sizes)
+                yield batch.filter(pa.array(met))
 
-    return lines.select("key", "words").mapInArrow(chosen, "key long, words binary").dropDuplicates(["key"])
+    return lines.mapInArrow(chosen, lines.schema)
 
 
 def are_similar(first: pa.Array, second: pa.Array, threshold: float) -> np.ndarray:
@@ -369,11 +407,14 @@ def are_similar(first: pa.Array, second: pa.Array, threshold: float) -> np.ndarr
 
 def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Keys of the lines that have an earlier similar line with other words."""
-    about = F.struct("doc_id", "line", "size", "bits", "prefix", "places")
-    met = lines.groupBy("key").agg(F.min_by(about, F.struct("doc_id", "line")).alias("x")).select(
-        "key", "x.doc_id", "x.line", "x.size", *[F.col("x.bits")[i].alias(f"bits{i}") for i in range(4)],
-        F.explode(F.arrays_zip("x.prefix", "x.places")).alias("at"),
-    ).select("*", F.col("at.prefix").alias("shingle"), F.col("at.places").alias("place")).drop("at")
+    narrow, words = lines.drop("words"), lines.select("key", "words")
+
+    def postings(lines: DataFrame) -> DataFrame:
+        about = F.struct("doc_id", "line", "size", "bits", "prefix", "places")
+        return lines.groupBy("key").agg(F.min_by(about, F.struct("doc_id", "line")).alias("x")).select(
+            "key", "x.doc_id", "x.line", "x.size", *[F.col("x.bits")[i].alias(f"bits{i}") for i in range(4)],
+            F.explode(F.arrays_zip("x.prefix", "x.places")).alias("at"),
+        ).select("*", F.col("at.prefix").alias("shingle"), F.col("at.places").alias("place")).drop("at")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -382,17 +423,17 @@ def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
-        known = lines_of(lines, pairs.select("key").union(pairs.select("earlier")))
+        known = lines_of(words, pairs.select("key").union(pairs.select("earlier")))
         a = known.select("key", F.col("words").alias("a"))
         b = known.select(F.col("key").alias("earlier"), F.col("words").alias("b"))
         texts = pairs.join(a, "key").join(b, "earlier").select("key", "a", "b")
         return texts.mapInArrow(compared, "key long, similar boolean").groupBy("key").agg(F.max("similar").alias("similar"))
 
-    first = verified(find_pairs(met.withColumn("open", F.lit(True)), threshold, every=False)).checkpoint()
+    first = verified(find_pairs(postings(narrow).withColumn("open", F.lit(True)), threshold, every=False)).checkpoint()
     found, failed = first.where("similar").select("key"), first.where("not similar").select("key", F.lit(True).alias("open"))
     if failed.isEmpty():
         return found
-    again = met.join(failed, "key", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    again = postings(lines_meeting(narrow, failed.select("key"))).join(failed, "key", "left").withColumn("open", F.coalesce("open", F.lit(False)))
     return found.unionByName(verified(find_pairs(again, threshold, every=True)).where("similar").select("key"))
 
 
