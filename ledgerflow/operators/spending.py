@@ -70,56 +70,37 @@ def top_spending_cards(txs: DataFrame, rates: DataFrame, k: int = 10) -> DataFra
     )
 
 
-def descending_rank(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
+def descending_rank(df: DataFrame, value: str) -> DataFrame:
     """Add ``rank`` = 1 + number of rows with a strictly greater ``value``, and
     ``n_ranked``, the number of rows ranked.
 
-    A global ``rank()`` window would send every row to one task. Instead the
-    distinct values are cut into ``buckets`` ranges at approximate quantiles;
-    one small job returns the boundaries and the row count. Rows per range
-    give each range's offset, and ranks inside a range come from a window
-    partitioned by range over distinct values (a value shared by many rows is
-    one row there). ``value`` must be non-NULL; ``df`` is read three times,
-    so pass a checkpointed or stored frame.
+    A global ``rank()`` window would send every row to one task. Instead Spark
+    deals the distinct values out by range, into as many ranges as shuffles of
+    the session have partitions, and the dealt values are checkpointed. Rows per
+    range give each range's offset, and ranks inside a range come from a window
+    over distinct values (a value shared by many rows is one row there).
+    ``value`` must be non-NULL; ``df`` is read three times, so pass a
+    checkpointed or stored frame.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    qs = [i / buckets for i in range(1, buckets)]
-    summary = counts.agg(
-        F.percentile_approx(value, qs, 10_000).alias("_bounds"),
-        F.sum("_cnt").alias("_rows"),
-    ).first()
-    bounds = sorted(set(summary["_bounds"] or []))
-    n_ranked = int(summary["_rows"] or 0)
-    # Range index: number of boundaries at or above the value, so greater
-    # values get smaller indexes.
-    rng = F.lit(0)
-    for b in bounds:
-        rng = rng + F.when(F.col(value) <= F.lit(b), 1).otherwise(0)
-    ranged = counts.withColumn("_rng", rng)
-    per_range = ranged.groupBy("_rng").agg(F.sum("_cnt").alias("_range_rows"))
-    offsets = per_range.select(
-        "_rng",
-        (
-            F.coalesce(
-                F.sum("_range_rows").over(
-                    Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
-        ).alias("_offset"),
+    ranged = (
+        counts.repartitionByRange(F.desc(value))
+        .withColumn("_rng", F.spark_partition_id())
+        .checkpoint()
+    )
+    # One row per range: the rows of the ranges before it, all with greater values.
+    before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_rng").agg(F.sum("_cnt").alias("_range_rows")).select(
+        "_rng", F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_offset")
     )
     within = Window.partitionBy("_rng").orderBy(F.desc(value)).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = (
-        # At most ``buckets`` rows, one per range.
-        ranged.join(F.broadcast(offsets), "_rng")
-        .select(
-            value,
-            (F.col("_offset") + F.coalesce(F.sum("_cnt").over(within), F.lit(0)) + 1).alias("rank"),
-        )
+    ranks = ranged.join(F.broadcast(offsets), "_rng").select(
+        value,
+        (F.col("_offset") + F.coalesce(F.sum("_cnt").over(within), F.lit(0)) + 1).alias("rank"),
     )
-    return df.join(ranks, value).withColumn("n_ranked", F.lit(n_ranked).cast("long"))
+    return df.join(ranks, value).withColumn("n_ranked", F.lit(df.count()).cast("long"))
 
 
 def card_spend_rank(txs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -322,7 +303,7 @@ def unrated_currency_spend(txs: DataFrame, rates: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names) stating what each
 # report returns; the tests compare the operators above with it.
 
-_RATES_CTE = """
+RATES_CTE = """
 latest AS (SELECT * FROM rate_snapshots ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1),
 rates AS (
     SELECT e.key AS symbol, e.value AS dollar FROM (
@@ -343,18 +324,18 @@ converted AS (
 """
 
 CARD_SPEND_TOTALS_SQL = f"""
-WITH {_RATES_CTE}, {_TUPLES_CTE}
+WITH {RATES_CTE}, {_TUPLES_CTE}
 SELECT card_id, sum(usd) AS total_spent, count(*) AS n_transactions FROM converted GROUP BY card_id
 """
 
 TOP_SPENDING_CARDS_SQL = f"""
-WITH {_RATES_CTE}, {_TUPLES_CTE}
+WITH {RATES_CTE}, {_TUPLES_CTE}
 SELECT card_id, sum(usd) AS total_spent FROM converted GROUP BY card_id
 ORDER BY total_spent DESC NULLS LAST, card_id ASC NULLS FIRST LIMIT 10
 """
 
 CARD_SPEND_RANK_SQL = f"""
-WITH {_RATES_CTE}, {_TUPLES_CTE},
+WITH {RATES_CTE}, {_TUPLES_CTE},
 totals AS (
     SELECT card_id, sum(usd) AS total_spent FROM converted
     WHERE card_id IS NOT NULL GROUP BY card_id HAVING sum(usd) IS NOT NULL
@@ -369,7 +350,7 @@ FROM ranked
 """
 
 MERCHANT_SPEND_USD_SQL = f"""
-WITH {_RATES_CTE},
+WITH {RATES_CTE},
 tuples AS (
     SELECT DISTINCT id, merchant_name, transaction_amount, transaction_currency, status
     FROM card_transactions WHERE status = 'completed'
@@ -381,7 +362,7 @@ GROUP BY merchant_name
 """
 
 SPEND_BY_CURRENCY_SQL = f"""
-WITH {_RATES_CTE}, {_TUPLES_CTE}
+WITH {RATES_CTE}, {_TUPLES_CTE}
 SELECT transaction_currency, count(*) AS n, sum(transaction_amount) AS total_amount,
        max(dollar) AS rate, sum(usd) AS total_usd
 FROM converted GROUP BY transaction_currency
@@ -400,14 +381,14 @@ dated_usd AS (
 """
 
 CARD_MONTHLY_SPEND_SQL = f"""
-WITH {_RATES_CTE}, {_DATED_TUPLES_CTE}
+WITH {RATES_CTE}, {_DATED_TUPLES_CTE}
 SELECT card_id, CAST(date_trunc('month', tx_date) AS DATE) AS month,
        count(*) AS n_transactions, sum(usd) AS total_usd
 FROM dated_usd GROUP BY 1, 2
 """
 
 ROLLING_30D_CARD_SPEND_SQL = f"""
-WITH {_RATES_CTE}, {_DATED_TUPLES_CTE},
+WITH {RATES_CTE}, {_DATED_TUPLES_CTE},
 daily AS (
     SELECT card_id, CAST(tx_date AS DATE) AS day, coalesce(sum(usd), 0.0) AS day_usd
     FROM dated_usd GROUP BY 1, 2
@@ -439,7 +420,7 @@ ORDER BY total_spent DESC NULLS LAST, card_id ASC NULLS FIRST LIMIT 10
 """
 
 UNRATED_CURRENCY_SPEND_SQL = f"""
-WITH {_RATES_CTE},
+WITH {RATES_CTE},
 tuples AS (
     SELECT DISTINCT id, card_id, transaction_amount, transaction_currency, status
     FROM card_transactions WHERE status = 'completed'

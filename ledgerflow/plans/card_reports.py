@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import cancellation as K
+from ledgerflow.operators import card_history as H
 from ledgerflow.operators import cards as C
 from ledgerflow.operators import merchants as M
 from ledgerflow.operators import quality as Q
@@ -288,6 +289,32 @@ def usd_rates_history(spark: SparkSession, folder: str, table: str | None = None
     return append_new_replies(spark, table, _snapshots(spark, folder))
 
 
+# --- card histories -------------------------------------------------------------------
+
+def settled_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current record of every transaction."""
+    return H.settled_transactions(_txs(spark, folder))
+
+
+def lost_card_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed USD spend on cards between their loss and their replacement."""
+    return H.lost_card_spend(
+        read_table(spark, folder, "card_instance"), _txs(spark, folder), _rates_view(spark, folder)
+    )
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants where cards reported stolen soon after were used, with the lift."""
+    return H.common_purchase_points(read_table(spark, folder, "card_instance"), _txs(spark, folder))
+
+
+def card_states_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards in each state at the end of every month."""
+    return H.card_states_by_month(
+        read_table(spark, folder, "card_instance"), read_table(spark, folder, "card_status_changes")
+    )
+
+
 # --- transaction quality ------------------------------------------------------------------
 
 def card_activity_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,13 @@ CARD_INSTANCE = T.StructType([
     T.StructField("deactivation_reason", T.StringType()),
 ])
 
+CARD_STATUS_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("card_instance_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("changed_at", TS),
+])
+
 CARD_INSTANCE_SHIPPING = T.StructType([
     T.StructField("card_instance_id", T.LongType()),
     T.StructField("status", T.StringType()),
@@ -87,6 +94,7 @@ BLOCK_PAGES = T.StructType([
 TABLES = {
     "card": CARD,
     "card_instance": CARD_INSTANCE,
+    "card_status_changes": CARD_STATUS_CHANGES,
     "card_instance_shipping": CARD_INSTANCE_SHIPPING,
     "card_transactions": CARD_TRANSACTIONS,
     "rate_snapshots": RATE_SNAPSHOTS,

@@ -4,7 +4,7 @@ import pytest
 
 from table_access import duck
 from helpers import assert_matches_sql
-from ledgerflow.operators import cards, merchants, quality, shipping, spending
+from ledgerflow.operators import card_history, cards, merchants, quality, shipping, spending
 from ledgerflow.plans import card_reports as CR
 from ledgerflow.sources import rates
 
@@ -40,6 +40,10 @@ CASES = [
     (CR.shipping_lead_times, shipping.SHIPPING_LEAD_TIMES_SQL),
     (CR.latest_shipping_status, shipping.LATEST_SHIPPING_STATUS_SQL),
     (CR.shipping_status_funnel, shipping.SHIPPING_STATUS_FUNNEL_SQL),
+    (CR.settled_transactions, card_history.SETTLED_TRANSACTIONS_SQL),
+    (CR.lost_card_spend, card_history.LOST_CARD_SPEND_SQL),
+    (CR.common_purchase_points, card_history.COMMON_PURCHASE_POINTS_SQL),
+    (CR.card_states_by_month, card_history.CARD_STATES_BY_MONTH_SQL),
     (CR.card_activity_summary, quality.CARD_ACTIVITY_SUMMARY_SQL),
     (CR.status_combinations, quality.STATUS_COMBINATIONS_SQL),
     (CR.weekly_active_cards, quality.WEEKLY_ACTIVE_CARDS_SQL),
