@@ -57,18 +57,29 @@ def data_end(instances: DataFrame, txs: DataFrame) -> Column:
 
 
 def daily_activity(txs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per (card, day): rows, declined, refunded, completed USD."""
+    """Per (card, day): distinct transactions, declined, refunded, completed USD.
+
+    Repeated rows count once, and the pending and final rows of one id are one
+    transaction of their day.
+    """
     usd = with_usd(
         txs.where(F.col("card_id").isNotNull() & F.col("tx_date").isNotNull())
-        .select("card_id", "tx_date", "status", "transaction_amount", "transaction_currency"),
+        .select("card_id", "id", F.to_date("tx_date").alias("day"), "status",
+                "transaction_amount", "transaction_currency")
+        .distinct(),
         rates,
     )
-    return usd.groupBy("card_id", F.to_date("tx_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("status") == "declined").alias("_declined"),
-        F.count_if(F.col("status") == "refunded").alias("_refunded"),
+    per_id = usd.groupBy("card_id", "id", "day").agg(
+        F.bool_or(F.col("status") == "declined").alias("_declined"),
+        F.bool_or(F.col("status") == "refunded").alias("_refunded"),
         F.sum(F.when(F.col("status") == "completed", F.col("usd"))).alias("_usd"),
     )
+    return per_id.groupBy("card_id", "day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("_declined").alias("_declined"),
+        F.count_if("_refunded").alias("_refunded"),
+        F.sum("_usd").alias("_usd"),
+    )
 
 
 def features_as_of(cutoffs: DataFrame, instances: DataFrame, daily: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from ledgerflow.functions.columns import day_gap, month_start
 from ledgerflow.operators.keys import first_per_key
 
 SHIPPED = "shipped"
+# Tasks that share the transactions of one busy card.
+ID_SLICES = 32
 
 
 def instance_summary(instances: DataFrame) -> DataFrame:
@@ -233,7 +235,8 @@ def cards_used_before_activation(milestones: DataFrame, txs: DataFrame) -> DataF
 
     An id has a row before the activation exactly when its earliest row
     does, so transactions are first reduced to one row per (card, id); the
-    join with the early cards then moves ids, not rows.
+    join with the early cards then moves ids, not rows. Each early card is
+    repeated once per slice of ids, so a busy card is spread over many tasks.
     """
     early = milestones.where(F.col("first_used_date") < F.col("activation_date")).select(
         "card_id", "activation_date", "first_used_date"
@@ -242,9 +245,14 @@ def cards_used_before_activation(milestones: DataFrame, txs: DataFrame) -> DataF
         txs.where(F.col("card_id").isNotNull())
         .groupBy("card_id", "id")
         .agg(F.min("tx_date").alias("_first"))
+        .withColumn("_slice", F.pmod(F.xxhash64("id"), F.lit(ID_SLICES)).cast("int"))
+    )
+    activations = early.select(
+        "card_id", F.col("activation_date").alias("_act"),
+        F.explode(F.sequence(F.lit(0), F.lit(ID_SLICES - 1))).alias("_slice"),
     )
     before = (
-        per_id.join(early.select("card_id", F.col("activation_date").alias("_act")), "card_id")
+        per_id.join(activations, ["card_id", "_slice"])
         .where(F.col("_first") < F.col("_act"))
         .groupBy("card_id")
         .agg(F.count(F.lit(1)).alias("n_before"))

@@ -28,6 +28,16 @@ def _normalized(spark: SparkSession, folder: str) -> DataFrame:
     return P.normalize_transactions(_kept(spark, folder))
 
 
+def _stored_addresses(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
+    """The valid addresses of every transaction, written once: the graph jobs
+    read them in each step, and addresses are validated a single time."""
+    path = f"{new_work_dir(spark, purpose)}/transactions"
+    _normalized(spark, folder).select(
+        *A.ROW_KEY, "block_time", "input_addresses", "output_addresses"
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def page_rejects(
     spark: SparkSession, folder: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -147,13 +157,13 @@ def address_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Common-input clusters of valid addresses."""
-    return A.address_clusters(spark, _normalized(spark, folder))
+    return A.address_clusters(spark, _stored_addresses(spark, folder, "address_clusters"))
 
 
 def address_reachability(spark: SparkSession, folder: str, seed: str | None = None) -> DataFrame:
     """Addresses reachable within four hops from ``seed`` (default: the
     address that is an input of the most transactions)."""
-    normalized = _normalized(spark, folder)
+    normalized = _stored_addresses(spark, folder, "address_reachability")
     if seed is None:
         seed = A.busiest_input_address(normalized)
     if seed is None:

@@ -35,28 +35,16 @@ def read_transactions(
     return reader.load(source)
 
 
-def _distinct(txs: DataFrame, keys: list[str], repeat_window: str | None) -> DataFrame:
-    """Drop repeats of ``keys``: for the life of the query by default, or only
-    within ``repeat_window`` of event time (bounded state) when given."""
-    if not repeat_window:
-        return txs.dropDuplicates(keys)
-    # Watermarks need a zoned timestamp; tx_date has no zone and is read as UTC.
-    timed = txs.withColumn("_event_time", F.timestamp_seconds(F.unix_timestamp("tx_date")))
-    return timed.withWatermark("_event_time", repeat_window).dropDuplicatesWithinWatermark(keys)
-
-
 def start_merchant_tx_counts(
-    txs: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict = AVAILABLE_NOW,
-    repeat_window: str | None = None,
+    txs: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep distinct-transaction counts per (merchant, status) current.
 
-    Exact by default (every distinct triple is remembered). With
-    ``repeat_window`` (e.g. ``"30 days"``) only repeats arriving within that
-    much event time are recognised, which bounds the state.
+    Every distinct triple is remembered, so a repeat never counts again,
+    however late it arrives.
     """
     counts = (
-        _distinct(txs, ["id", "merchant_name", "status"], repeat_window)
+        txs.dropDuplicates(["id", "merchant_name", "status"])
         .groupBy("merchant_name", "status")
         .agg(F.count(F.lit(1)).alias("n"))
     )
