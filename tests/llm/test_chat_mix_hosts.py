@@ -1,5 +1,9 @@
 """Chat formatting, source mixing, host trust and syncmers. All rows are made up."""
 
+import bisect
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import chat, host_trust, mixing, syncmers
@@ -61,3 +65,40 @@ def test_anchors_do_not_depend_on_their_surroundings(spark):
     moved = {(x.place + 2, x.anchor) for x in row.a}
     assert row.a and moved <= {tuple(x) for x in row.b}
     assert row.none == [] and len(row.short) == 1
+
+
+def test_likeness_counts_anchors_that_match_in_order(spark):
+    rng = random.Random(3)
+
+    def passage(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    shared, one, two = passage(100), passage(5000), passage(5000)
+    half, other = passage(400), passage(400)
+    pairs = {
+        "shared passage": (one + shared + one[::-1], two[:300] + shared + two[300:]), "swapped halves": (half + other, other + half),
+        "insertion": (half + other, half + ["new"] + other), "repeats": (half * 3, half * 2), "nothing": (half, other), "empty": ([], []),
+    }
+    rows = spark.createDataFrame([(name, " ".join(a), " ".join(b)) for name, (a, b) in pairs.items()], "name string, a string, b string")
+    prints = rows.select("name", *(syncmers.fingerprint(F.col(x)).alias(x) for x in "ab"))
+    got = {r.name: r for r in prints.select("*", syncmers.likeness(F.col("a"), F.col("b")).alias("like")).collect()}
+
+    def expected(a, b):
+        # Longest series of n-th occurrences that ascends in both.
+        def numbered(prints):
+            seen = Counter()
+            for x in prints:
+                seen[x & 0xFFFFFFFF] += 1
+                yield x & 0xFFFFFFFF, seen[x & 0xFFFFFFFF]
+
+        at, tails = {x: i for i, x in enumerate(numbered(b))}, []
+        for x in numbered(a):
+            if x in at:
+                i = bisect.bisect_left(tails, at[x])
+                tails[i:i + 1] = [at[x]]
+        return len(tails) / (len(a) + len(b) - len(tails)) if a != b else 1
+
+    for row in got.values():
+        assert abs(row.like - expected(row.a, row.b)) < 1e-12
+    assert 0 < got["shared passage"].like < 0.01 and 0.3 < got["swapped halves"].like < 0.4
+    assert got["insertion"].like > 0.98 and got["nothing"].like == 0 and got["empty"].like == 1
