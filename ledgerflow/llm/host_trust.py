@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from ledgerflow.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DAMPING, ROUNDS, CHECKPOINT_EVERY = 0.85, 12, 4
+DAMPING, CHECKPOINT_EVERY = 0.85, 4
+# Ranks are final when none changes by more than this part of itself from one
+# checkpoint to the next. Verdicts compare two ranks of a host, however small.
+TOLERANCE = 1e-3
 
 
 def url_host(url: Column) -> Column:
@@ -55,24 +58,30 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank ``host``, ``rank`` from ``seeds`` (``host``, ``weight``)
     along ``edges`` (``source``, ``target``, ``n``). What reaches a host without
-    links ends there."""
+    links ends there. Rounds go on until every host that can be reached has its
+    final rank."""
     ensure_checkpoint_dir(spark)
     total = seeds.agg(F.sum("weight")).first()[0] or 1.0
     home = seeds.select("host", (F.col("weight") / total).alias("rank")).checkpoint()
     out = edges.groupBy("source").agg(F.sum("n").alias("out"))
     shares = edges.join(out, "source").select("source", "target", (F.col("n") / F.col("out")).alias("share")).checkpoint()
-    ranks = home
-    for step in range(1, rounds + 1):
-        moved = ranks.join(shares, ranks.host == shares.source).select(
-            F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")
-        )
-        back = home.select("host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
-        ranks = moved.unionByName(back).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % CHECKPOINT_EVERY == 0:
-            ranks = ranks.checkpoint()
+    back = home.select("host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
+    ranks, change = home, 1.0
+    while change > TOLERANCE:
+        before = ranks
+        for _ in range(CHECKPOINT_EVERY):
+            moved = ranks.join(shares, ranks.host == shares.source).select(
+                F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")
+            )
+            ranks = moved.unionByName(back).groupBy("host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        both = ranks.withColumn("old", F.lit(0.0)).unionByName(before.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("old")))
+        sums = both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old"))
+        # A host reached for the first time changes by its whole rank.
+        change = sums.agg(F.max(F.try_divide(F.abs(F.col("rank") - F.col("old")), F.col("rank")))).first()[0] or 0.0
     return ranks
 
 
@@ -103,7 +112,7 @@ def url_verdicts(
     distrust = spread(spark, against, ruled.where("blocked > 0").select("host", F.col("blocked").alias("weight")))
     hosts = trust.select("host", "rank", F.lit(0.0).alias("bad")).unionByName(
         distrust.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("bad"))
-    ).groupBy("host").agg((F.sum("bad") / (F.sum("rank") + F.sum("bad"))).alias("distrust"))
+    ).groupBy("host").agg(F.try_divide(F.sum("bad"), F.sum("rank") + F.sum("bad")).alias("distrust"))
     verdict = (
         F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
         .when(F.col("distrust") > most_distrust, "block").otherwise("allow")

@@ -57,6 +57,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert got == {"good.com": "allow", "fine.org": "allow", "shady.org": "block", "bad.net": "block", "alone.org": "allow"}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [*(f"h{i}.org" for i in range(18)), "bad.net"]
+    pages = spark.createDataFrame(
+        [(i, f"http://{a}/", f'<a href="http://{b}/">x</a>') for i, (a, b) in enumerate(zip(hosts, [*hosts[1:], "bad.net"]))],
+        "page_id int, url string, html string")
+    got = host_trust.url_verdicts(spark, pages, ["com/"], ["net/"]).collect()
+    assert len(got) == len(hosts) and {r.verdict for r in got} == {"block"}
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     words = [f"w{i * 37 % 101}" for i in range(80)]
     row = spark.range(1).select(
