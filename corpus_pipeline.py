@@ -37,9 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take nine tenths of the words in the shares of the training mix."""
+    """Take nine tenths as many words as there are, in the shares of the training
+    mix; documents of scarce sources may stand there twice."""
     levels, words = queries.mixing_levels(), queries.word_count()
-    mixed = mixing.mix(spark, docs, levels, words, queries.MIX, share=0.9, epochs=1, seed=17)
+    mixed = mixing.mix(spark, docs, levels, words, queries.MIX, share=0.9, epochs=2, seed=17)
     return mixed.select(*docs.columns)
 
 
