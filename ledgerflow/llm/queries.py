@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, line_dedup, mixing, packed_ids, quality, simhash
+from ledgerflow.llm import (
+    bpe, fill_in_middle, line_dedup, lm_scoring, mixing, packed_ids, quality, resampling, simhash,
+)
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import table_path
 
@@ -102,3 +104,32 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     mixed = mixing.mix(spark, documents, mixing_levels(), word_count(), MIX, share=1.0, epochs=2, seed=17)
     return mixed.select("doc_id", "lang", "source", "n_chars", "pass_number")
+
+
+def filled_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, as digests of the result
+    and of the text put together again."""
+    arranged = read(spark, folder, "documents").select(
+        "doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("x")
+    )
+    return arranged.select(
+        "doc_id", "x.n", "x.form", "x.prefix_chars", "x.middle_chars", F.sha2("x.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("x.output"), F.col("x.form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like the benchmark's."""
+    return resampling.resample(spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them."""
+    documents = read(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    model = lm_scoring.train(spark, documents.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), lm_scoring.score(F.col("text"), model).alias("x"))
+    return scored.select(
+        "doc_id", "held_out", "x.n_tokens", "x.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "x.base_score", "x.score",
+    )
