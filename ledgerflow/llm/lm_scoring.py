@@ -41,8 +41,10 @@ LOWER[65:91] += 32
 # Values stored for each key: of a pair, how often it occurs; of a word, how often it
 # occurs, after how many different words, how often it is followed, and by how many
 # words that follow it once, twice or more often.
-PAIR_VALUES = ["n"]
 WORD_VALUES = ["n", "before", "followed", "once", "twice", "more"]
+VALUES = {"pairs": ["n"], "words": WORD_VALUES}
+# Counts of pairs are exact up to 2**24 and to seven digits beyond.
+VALUE_TYPE = {"pairs": np.float32, "words": np.float64}
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -76,20 +78,46 @@ def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, before, offsets
 
 
-def count_pairs(texts: DataFrame, text: str) -> DataFrame:
-    """``first``, ``second``, ``n``: word pairs, summed up in parts."""
+def packed(before: np.ndarray, token: np.ndarray, n: np.ndarray) -> bytes:
+    """Counted pairs as bytes: each distinct word once, then the pairs as places."""
+    names, at = np.unique(np.r_[before, token], return_inverse=True)
+    small = np.uint16 if len(names) < 1 << 16 else np.uint32
+    often = np.flatnonzero(n > 255)
+    return b"".join(x.tobytes() for x in (
+        np.array([len(names), len(n), len(often)], np.int64), names, at.astype(small), n.astype(np.uint8),
+        often.astype(np.int64), n[often].astype(np.int64),
+    ))
+
+
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n_names, size, n_often = np.frombuffer(data, np.int64, 3).tolist()
+    small = np.dtype(np.uint16 if n_names < 1 << 16 else np.uint32)
+    end = 24 + 8 * n_names
+    at = np.frombuffer(data, small, 2 * size, end)
+    end += at.nbytes
+    n = np.frombuffer(data, np.uint8, size, end).astype(np.int64)
+    often, exact = np.frombuffer(data, np.int64, 2 * n_often, end + size).reshape(2, -1)
+    n[often] = exact
+    names = np.frombuffer(data, np.int64, n_names, 24)
+    return names[at[:size]], names[at[size:]], n
+
+
+def count_pairs(texts: DataFrame, text: str, bits: int) -> DataFrame:
+    """``shard``, ``pairs``: word pairs counted in parts and packed by shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged() -> pa.RecordBatch:
             before, token = (np.concatenate(x) for x in zip(*held))
-            _, at, n = np.unique(pair_hash(before, token), return_index=True, return_counts=True)
-            order = np.argsort(before[at], kind="stable")
-            at = at[order]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(before[at]), pa.array(token[at]), pa.array(n[order])], ["first", "second", "n"]
-            )
+            key, at, n = np.unique(pair_hash(before, token), return_index=True, return_counts=True)
+            borders = shard_borders(key, bits)
+            parts = [
+                packed(*(x[order] for x in (before[at[i:j]], token[at[i:j]], n[i:j])))
+                for i, j in zip(borders[:-1], borders[1:]) for order in [np.argsort(before[at[i:j]])]
+            ]
+            shards = (key[borders[:-1]] >> np.int64(64 - bits)).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(shards), pa.array(parts, pa.binary())], ["shard", "pairs"])
 
         for batch in batches:
             for chunk in text_chunks(batch.column(0)):
@@ -101,52 +129,97 @@ def count_pairs(texts: DataFrame, text: str) -> DataFrame:
         if held:
             yield merged()
 
-    return texts.select(text).mapInArrow(count, "first long, second long, n long")
+    return texts.select(text).mapInArrow(count, "shard int, pairs binary")
+
+
+def shard_borders(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where each shard begins in sorted keys, with their number at the end."""
+    return np.r_[0, np.flatnonzero(np.diff(keys >> np.int64(64 - bits))) + 1, len(keys)] if len(keys) else np.zeros(1, int)
+
+
+def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, first and second words and counts of each shard, its parts summed up."""
 
+    def summed(parts: list[bytes]) -> tuple[np.ndarray, ...]:
+        before, token, n = (np.concatenate(x) for x in zip(*map(unpacked, parts)))
+        key, at, back = np.unique(pair_hash(before, token), return_index=True, return_inverse=True)
+        # Sums of counts are exact in doubles up to 2**53.
+        return key, before[at], token[at], np.bincount(back, n).astype(np.int64)
 
-def store(sorted_rows: DataFrame, folder: str, table: str, values: list[str], bits: int) -> DataFrame:
-    """Write rows, sorted by ``key`` within partitions that hold whole shards, as one
-    file per shard: all keys, then each of the values. Returns a line per file.
+    held, shard = [], None
+    for batch in batches:
+        for number, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if held and number != shard:
+                yield summed(held)
+                held = []
+            shard = number
+            held.append(part.as_py())
+    if held:
+        yield summed(held)
+
+
+def word_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the pairs of each shard tell about each of their words."""
+    for _, before, token, n in whole_shards(batches):
+        names, at = np.unique(np.r_[before, token], return_inverse=True)
+        first, second = at[: len(n)], at[len(n) :]
+        sums = (
+            np.bincount(second, n, len(names)), np.bincount(second, minlength=len(names)), np.bincount(first, n, len(names)),
+            *(np.bincount(first, x, len(names)) for x in (n == 1, n == 2, n > 2)),
+        )
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names), *[pa.array(x.astype(np.int64)) for x in sums]], ["key", *WORD_VALUES]
+        )
+
+
+def write_shard(folder: str, table: str, bits: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Write one shard, all keys and then each of the values, and return its entry.
 
     A repeated task writes new files; only those of the task that counts are listed.
     """
+    name = f"{folder}/{table}-{uuid.uuid4().hex}"
+    system, path = fs.FileSystem.from_uri(name)
+    system.create_dir(path.rsplit("/", 1)[0])
+    with system.open_output_stream(path) as out:
+        out.write(columns[0].tobytes())
+        for column in columns[1:]:
+            out.write(column.astype(VALUE_TYPE[table]).tobytes())
+    smoothed = columns[1 if table == "pairs" else 2]
+    return pa.RecordBatch.from_pylist([{
+        "place": table, "shard": int(columns[0][0] >> np.int64(64 - bits)), "file": name, "rows": len(columns[0]),
+        "n": int(columns[1].sum()), "times": [int((smoothed == k).sum()) for k in range(5)], "total": int(smoothed.sum()),
+    }], schema=LISTED_ARROW)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, shard = [], None
-
-        def closed() -> pa.RecordBatch:
-            columns = [np.concatenate(x) for x in zip(*held)]
-            name = f"{folder}/{table}-{uuid.uuid4().hex}"
-            system, path = fs.FileSystem.from_uri(name)
-            system.create_dir(path.rsplit("/", 1)[0])
-            with system.open_output_stream(path) as out:
-                for column in columns:
-                    out.write(column.tobytes())
-            smoothed = columns[min(2, len(columns) - 1)]
-            line = {
-                "place": table, "shard": shard, "file": name, "rows": len(columns[0]), "n": int(columns[1].sum()),
-                "times": [int((smoothed == k).sum()) for k in range(5)], "total": int(smoothed.sum()),
-            }
-            return pa.RecordBatch.from_pylist([line], schema=LISTED_ARROW)
 
+def store_words(sorted_rows: DataFrame, folder: str, bits: int) -> DataFrame:
+    """Store words that are sorted by ``key`` in partitions of whole shards."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
         for batch in batches:
-            columns = [batch.column(name).to_numpy() for name in ["key", *values]]
-            shards = columns[0] >> np.int64(64 - bits)
-            borders = np.r_[0, np.flatnonzero(np.diff(shards)) + 1, len(shards)]
+            columns = [batch.column(name).to_numpy() for name in ["key", *WORD_VALUES]]
+            borders = shard_borders(columns[0], bits)
             for start, end in zip(borders[:-1], borders[1:]):
-                if start == end:
-                    continue
-                if held and shards[start] != shard:
-                    yield closed()
+                if held and held[0][0][0] >> np.int64(64 - bits) != columns[0][start] >> np.int64(64 - bits):
+                    yield write_shard(folder, "words", bits, [np.concatenate(x) for x in zip(*held)])
                     held = []
-                shard = int(shards[start])
                 held.append([x[start:end] for x in columns])
         if held:
-            yield closed()
+            yield write_shard(folder, "words", bits, [np.concatenate(x) for x in zip(*held)])
 
     return sorted_rows.mapInArrow(write, LISTED)
 
 
+def store_pairs(parts: DataFrame, folder: str, bits: int) -> DataFrame:
+    """Store packed pairs that are sorted by ``shard`` in partitions of whole shards."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, _, _, n in whole_shards(batches):
+            yield write_shard(folder, "pairs", bits, [key, n])
+
+    return parts.mapInArrow(write, LISTED)
+
+
 LISTED = "place string, shard int, file string, rows long, n long, times array<long>, total long"
 LISTED_ARROW = pa.schema([
     ("place", pa.string()), ("shard", pa.int32()), ("file", pa.string()), ("rows", pa.int64()),
@@ -155,58 +228,56 @@ LISTED_ARROW = pa.schema([
 
 
 @lru_cache(maxsize=1 << 14)
-def mapped(name: str) -> np.ndarray:
-    system, path = fs.FileSystem.from_uri(name)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, np.int64, "r")
-    return np.zeros(0, np.int64)
+def mapped(path: str) -> np.ndarray:
+    return np.memmap(path, np.uint8, "r")
 
 
-def opened(name: str) -> np.ndarray:
-    """A stored file as one array, mapped where the file system allows it."""
-    found = mapped(name)
-    if len(found):
-        return found
+def opened(name: str, table: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of a stored shard, mapped where the file system allows it."""
     system, path = fs.FileSystem.from_uri(name)
-    with system.open_input_file(path) as file:
-        return np.frombuffer(file.read(), np.int64)
+    if isinstance(system, fs.LocalFileSystem):
+        data = mapped(path)
+    else:
+        with system.open_input_file(path) as file:
+            data = np.frombuffer(file.read(), np.uint8)
+    kind, columns = np.dtype(VALUE_TYPE[table]), len(VALUES[table])
+    rows = len(data) // (8 + columns * kind.itemsize)
+    return data[: 8 * rows].view(np.int64), data[8 * rows :].view(kind).reshape(columns, rows)
 
 
 @dataclass
 class Level:
     """A stored table and the sums that its discounts are made of."""
 
+    table: str
     files: dict[int, str]
-    columns: int
     bits: int
     total: int
     discounts: np.ndarray
     saved: float
 
     @staticmethod
-    def of(lines: list, columns: int, bits: int) -> Level:
+    def of(table: str, listed: list, bits: int) -> Level:
+        lines = [x for x in listed if x.place == table]
         times = np.sum([x.times for x in lines], axis=0) if lines else np.zeros(5)
         more = sum(x.rows for x in lines) - times[:3].sum()
         return Level(
-            {x.shard: x.file for x in lines}, columns, bits, sum(x.total for x in lines), discounts(*times[1:]),
+            table, {x.shard: x.file for x in lines}, bits, sum(x.total for x in lines), discounts(*times[1:]),
             float(discounts(*times[1:]) @ [0, times[1], times[2], more]),
         )
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The stored values of each key, a row per value; zeros where it is missing."""
         unique, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((self.columns, len(unique)), np.int64)
-        shards = unique >> np.int64(64 - self.bits)
-        borders = np.r_[0, np.flatnonzero(np.diff(shards)) + 1, len(shards)]
+        found = np.zeros((len(VALUES[self.table]), len(unique)), np.int64)
+        borders = shard_borders(unique, self.bits)
         for start, end in zip(borders[:-1], borders[1:]):
-            name = self.files.get(int(shards[start])) if start < end else None
+            name = self.files.get(int(unique[start] >> np.int64(64 - self.bits)))
             if name is None:
                 continue
-            table = opened(name).reshape(self.columns + 1, -1)
-            at = np.minimum(np.searchsorted(table[0], unique[start:end]), table.shape[1] - 1)
-            known = table[0][at] == unique[start:end]
-            for column, values in zip(found, table[1:]):
-                column[start:end] = np.where(known, values[at], 0)
+            stored, values = opened(name, self.table)
+            at = np.minimum(np.searchsorted(stored, unique[start:end]), len(stored) - 1)
+            found[:, start:end] = np.where(stored[at] == unique[start:end], values[:, at], 0)
         return found[:, back]
 
 
@@ -250,31 +321,18 @@ def train(spark: SparkSession, texts: DataFrame, text: str = "text") -> PairMode
     Null texts are empty ones: their only token is the end mark.
     """
     folder = new_work_dir(spark, "word-pairs")
-    bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-
-    def sharded(key: str | Column) -> Column:
-        return F.shiftright(key, 64 - bits).cast("int")
-
-    key = F.xxhash64("first", "second")
-    pairs = (
-        count_pairs(texts, text).withColumn("shard", sharded(key)).repartition("shard")
-        .groupBy("shard", "first", "second").agg(F.sum("n").alias("n"))
-    )
-    zero, one, n = F.lit(0).cast("long"), F.lit(1).cast("long"), F.col("n")
-    first = (F.col("first"), zero, zero, n, (n == 1).cast("long"), (n == 2).cast("long"), (n > 2).cast("long"))
-    second = (F.col("second"), n, one, zero, zero, zero, zero)
-    sides = F.array(*[F.struct(*[x.alias(c) for c, x in zip(["key", *WORD_VALUES], side)]) for side in (first, second)])
-    counted = pairs.select(F.inline(sides)).groupBy("key").agg(*[F.sum(c).alias(c) for c in WORD_VALUES])
-    single = counted.withColumn("shard", sharded("key")).repartition("shard")
+    bits = max(int(spark.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
+    parts = count_pairs(texts, text, bits).repartition("shard").sortWithinPartitions("shard")
+    sides = parts.mapInArrow(word_sides, "key long, " + ", ".join(f"{x} long" for x in WORD_VALUES))
+    single = sides.groupBy("key").agg(*[F.sum(x).alias(x) for x in WORD_VALUES])
+    single = single.repartition(F.shiftright("key", 64 - bits)).sortWithinPartitions("key")
     # One job for both, so that the texts are read and their pairs shuffled only once.
-    listed = store(pairs.select(key.alias("key"), "n").sortWithinPartitions("key"), folder, "pairs", PAIR_VALUES, bits)
-    listed = listed.unionByName(store(single.sortWithinPartitions("key"), folder, "words", WORD_VALUES, bits)).collect()
-    pair_lines, word_lines = ([x for x in listed if x.place == place] for place in ("pairs", "words"))
+    listed = store_pairs(parts, folder, bits).unionByName(store_words(single, folder, bits)).collect()
+    words_of = [x for x in listed if x.place == "words"]
     # What only stands before others, the mark of a text's beginning, isn't a word.
-    vocabulary = sum(x.rows - x.times[0] for x in word_lines)
+    vocabulary = sum(x.rows - x.times[0] for x in words_of)
     return PairModel(
-        Level.of(pair_lines, len(PAIR_VALUES), bits), Level.of(word_lines, len(WORD_VALUES), bits),
-        sum(x.n for x in word_lines), vocabulary,
+        Level.of("pairs", listed, bits), Level.of("words", listed, bits), sum(x.n for x in words_of), vocabulary
     )
 
 
