@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import addresses as A
+from ledgerflow.operators import chain
 from ledgerflow.operators import pages as P
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
@@ -115,6 +116,13 @@ def block_fee_stats(spark: SparkSession, folder: str) -> DataFrame:
     return P.block_fee_stats(_normalized(spark, folder))
 
 
+def main_chain_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Fees per delivered block, main chain told from blocks that were given up."""
+    return chain.main_chain_fees(
+        spark, _pages(spark, folder), read_table(spark, folder, "page_blocks"), read_table(spark, folder, "block_headers")
+    )
+
+
 def block_fee_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile fee per block."""
     return P.block_fee_quantiles(_normalized(spark, folder))

@@ -91,6 +91,20 @@ BLOCK_PAGES = T.StructType([
     T.StructField("data", PAGE_BODY),
 ])
 
+# Which block each fetched page came from, and the header of every block received.
+# Hashes are shortened to integers.
+PAGE_BLOCKS = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("block_hash", T.LongType()),
+])
+
+BLOCK_HEADERS = T.StructType([
+    T.StructField("block_hash", T.LongType()),
+    T.StructField("prev_hash", T.LongType()),
+    T.StructField("block_height", T.LongType()),
+    T.StructField("received_at", TS),
+])
+
 TABLES = {
     "card": CARD,
     "card_instance": CARD_INSTANCE,
@@ -99,6 +113,8 @@ TABLES = {
     "card_transactions": CARD_TRANSACTIONS,
     "rate_snapshots": RATE_SNAPSHOTS,
     "block_pages": BLOCK_PAGES,
+    "page_blocks": PAGE_BLOCKS,
+    "block_headers": BLOCK_HEADERS,
 }
 
 CARD_TABLES = ("card", "card_instance", "card_instance_shipping", "card_transactions")

@@ -4,7 +4,7 @@ import os
 
 TABLES = (
     "card", "card_instance", "card_instance_shipping", "card_transactions",
-    "rate_snapshots", "block_pages", "card_status_changes",
+    "rate_snapshots", "block_pages", "page_blocks", "block_headers", "card_status_changes",
 )
 
 
