@@ -17,7 +17,7 @@ Everything works on batch and streaming frames except where noted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.base58check import keep_valid_addresses
@@ -184,6 +184,42 @@ def kept_page_fee_stats(pages: DataFrame) -> DataFrame:
     return first_per_key(stats, PAGE_KEY, [F.col("fetch_id")]).drop("fetch_id")
 
 
+def block_fee_sums(stats: DataFrame) -> DataFrame:
+    """Per block: how many pages have a mean fee, and the sums of these means and of
+    their squares."""
+    fee = F.col("avg_fee").cast("double")
+    return stats.where(F.col("avg_fee").isNotNull()).groupBy("block_height").agg(
+        F.count(F.lit(1)).alias("n_means"), F.sum(fee).alias("sum_means"), F.sum(fee ** 2).alias("sum_squares"),
+    )
+
+
+def fee_baselines(sums: DataFrame, lookback_blocks: int) -> DataFrame:
+    """Per block: mean and deviation of the pages' mean fees in the blocks before it.
+    The trailing window runs over one row of sums per block, not over pages."""
+    recent = Window.orderBy("block_height").rowsBetween(-lookback_blocks, -1)
+    n, total, squares = (F.sum(c).over(recent) for c in ("n_means", "sum_means", "sum_squares"))
+    before = sums.select("block_height", n.alias("n"), total.alias("total"), squares.alias("squares")).where("n > 0")
+    mean = F.col("total") / F.col("n")
+    return before.select(
+        "block_height", F.col("n").alias("baseline_pages"), mean.alias("baseline_mean"),
+        F.sqrt(F.greatest(F.lit(0.0), F.col("squares") / F.col("n") - mean ** 2)).alias("baseline_std"),
+    )
+
+
+def fee_anomalies(stats: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    """Pages whose mean fee lies more than ``threshold`` deviations from the baseline
+    of their block."""
+    apart = F.col("avg_fee") - F.col("baseline_mean")
+    return (
+        stats.join(baselines, "block_height")
+        .where(F.abs(apart) > threshold * F.col("baseline_std"))
+        .select(
+            "block_height", "page", "n", "avg_fee", "baseline_mean", "baseline_std", "baseline_pages",
+            F.when(F.col("baseline_std") > 0, apart / F.col("baseline_std")).alias("z_score"),
+        )
+    )
+
+
 def block_completeness(kept: DataFrame) -> DataFrame:
     """Per block: greatest page total, distinct kept pages within 1..total,
     missing pages and whether the block is complete.

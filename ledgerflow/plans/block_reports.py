@@ -7,8 +7,7 @@ the shared checkpoint root, and return the stored table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import addresses as A
 from ledgerflow.operators import chain
@@ -192,24 +191,6 @@ def fee_anomaly_pages(
     of the first block have no baseline. The trailing window runs over one row of
     sums per block, not over pages.
     """
-    stats = P.kept_page_fee_stats(_pages(spark, folder)).where(F.col("avg_fee").isNotNull())
-    fee = F.col("avg_fee").cast("double")
-    per_block = stats.groupBy("block_height").agg(
-        F.count(F.lit(1)).alias("_k"), F.sum(fee).alias("_s"), F.sum(fee ** 2).alias("_ss"),
-    )
-    recent = Window.orderBy("block_height").rowsBetween(-lookback_blocks, -1)
-    sums = per_block.select("block_height", *[F.sum(c).over(recent).alias(c) for c in ("_k", "_s", "_ss")])
-    mean = F.col("_s") / F.col("_k")
-    baseline = sums.where("_k > 0").select(
-        "block_height", F.col("_k").alias("baseline_pages"), mean.alias("baseline_mean"),
-        F.sqrt(F.greatest(F.lit(0.0), F.col("_ss") / F.col("_k") - mean ** 2)).alias("baseline_std"),
-    )
-    apart = F.col("avg_fee") - F.col("baseline_mean")
-    return (
-        stats.join(baseline, "block_height")
-        .where(F.abs(apart) > threshold * F.col("baseline_std"))
-        .select(
-            "block_height", "page", "n", "avg_fee", "baseline_mean", "baseline_std", "baseline_pages",
-            F.when(F.col("baseline_std") > 0, apart / F.col("baseline_std")).alias("z_score"),
-        )
-    )
+    stats = P.kept_page_fee_stats(_pages(spark, folder))
+    baselines = P.fee_baselines(P.block_fee_sums(stats), lookback_blocks)
+    return P.fee_anomalies(stats, baselines, threshold)

@@ -40,3 +40,9 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, False).close()

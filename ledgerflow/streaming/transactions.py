@@ -49,7 +49,7 @@ def start_merchant_tx_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return upsert_log(counts, f"{out_dir}/merchant_tx_counts", f"{checkpoint_dir}/merchant_tx_counts",
-                      trigger, "merchant_tx_counts")
+                      trigger, "merchant_tx_counts", ["merchant_name", "status"])
 
 
 def start_card_first_use(
@@ -65,9 +65,9 @@ def start_card_first_use(
     ids = usable.dropDuplicates(["card_id", "id"]).groupBy("card_id").agg(F.count(F.lit(1)).alias("n_ids"))
     return [
         upsert_log(first, f"{out_dir}/card_first_use", f"{checkpoint_dir}/card_first_use", trigger,
-                "card_first_use"),
+                   "card_first_use", ["card_id"]),
         upsert_log(ids, f"{out_dir}/card_id_counts", f"{checkpoint_dir}/card_id_counts", trigger,
-                "card_id_counts"),
+                   "card_id_counts", ["card_id"]),
     ]
 
 

@@ -158,10 +158,21 @@ def test_dated_rates_use_the_reply_in_force(spark):
     assert got == {1: None, 2: 2.0, 3: 2.0, 4: 4.0}
 
 
-def test_rank_shares_ties_and_spreads_ranges(spark):
+def test_rank_shares_ties_and_spreads_ranges(spark, monkeypatch):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([5, 5, 3, 9, 1, 3, 3])], "k long, v double")
-    ranked = {r.k: r.rank for r in spending.descending_rank(df, "v", buckets=3).collect()}
+    dealt, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self: dealt.append(checkpoint(self)) or dealt[-1])
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        ranked = {r.k: r.rank for r in spending.descending_rank(df, "v").collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
     assert ranked == {3: 1, 0: 2, 1: 2, 2: 4, 5: 4, 6: 4, 4: 7}
+    assert dealt[0].select("_rng").distinct().count() == 3
 
 
 OWN = encode_check(b"\x00" + bytes(range(40, 60)))
