@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.keys import broadcast_within
 from ledgerflow.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DAMPING, CHECKPOINT_EVERY = 0.85, 4
+DAMPING, CHECKPOINT_EVERY, EDGES_PER_TASK = 0.85, 4, 1_000_000
 # Ranks are final when none changes by more than this part of itself from one
 # checkpoint to the next. Verdicts compare two ranks of a host, however small.
 TOLERANCE = 1e-3
@@ -59,27 +60,43 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank ``host``, ``rank`` from ``seeds`` (``host``, ``weight``)
-    along ``edges`` (``source``, ``target``, ``n``). What reaches a host without
-    links ends there. Rounds go on until every host that can be reached has its
-    final rank."""
+    """Personalised PageRanks ``kind``, ``host``, ``rank`` from ``seeds`` (``kind``,
+    ``host``, ``weight``) along ``edges`` (``kind``, ``source``, ``target``, ``n``).
+
+    Each kind of rank has its own seeds and edges; all are worked out together. What
+    reaches a host without links ends there. Rounds go on until every host that can be
+    reached has its final rank.
+    """
     ensure_checkpoint_dir(spark)
-    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
-    home = seeds.select("host", (F.col("weight") / total).alias("rank")).checkpoint()
-    out = edges.groupBy("source").agg(F.sum("n").alias("out"))
-    shares = edges.join(out, "source").select("source", "target", (F.col("n") / F.col("out")).alias("share")).checkpoint()
-    back = home.select("host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
+    total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
+    home = seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank"))
+    out = edges.groupBy("kind", "source").agg(F.sum("n").alias("out"))
+    shares = edges.join(out, ["kind", "source"]).select(
+        "kind", F.col("source").alias("host"), "target", (F.col("n") / F.col("out")).alias("share")
+    ).checkpoint()
+    n_edges = shares.count()
+    # Hundreds of small files a round would cost more than the ranks themselves.
+    tasks = 1 + n_edges // EDGES_PER_TASK
+
+    def gathered(ranks: DataFrame) -> DataFrame:
+        return ranks.coalesce(tasks).checkpoint()
+
+    shares = broadcast_within(gathered(shares), n_edges)
+    home = gathered(home)
+    back = home.withColumn("rank", (1 - DAMPING) * F.col("rank"))
     ranks, change = home, 1.0
     while change > TOLERANCE:
         before = ranks
         for _ in range(CHECKPOINT_EVERY):
-            moved = ranks.join(shares, ranks.host == shares.source).select(
-                F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")
+            moved = ranks.join(shares, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")
             )
-            ranks = moved.unionByName(back).groupBy("host").agg(F.sum("rank").alias("rank"))
-        ranks = ranks.checkpoint()
-        both = ranks.withColumn("old", F.lit(0.0)).unionByName(before.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("old")))
-        sums = both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old"))
+            ranks = moved.unionByName(back).coalesce(tasks).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = gathered(ranks)
+        both = ranks.withColumn("old", F.lit(0.0)).unionByName(
+            before.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("old"))
+        )
+        sums = both.coalesce(tasks).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old"))
         # A host reached for the first time changes by its whole rank.
         change = sums.agg(F.max(F.try_divide(F.abs(F.col("rank") - F.col("old")), F.col("rank")))).first()[0] or 0.0
     return ranks
@@ -87,7 +104,7 @@ def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame) -> DataFrame
 
 def url_verdicts(
     spark: SparkSession, pages: DataFrame, allow: Sequence[str], block: Sequence[str],
-    more_links: DataFrame | None = None, most_distrust: float = 0.65,
+    more_links: DataFrame | None = None, most_distrust: float = 0.5,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``distrust``.
 
@@ -107,12 +124,14 @@ def url_verdicts(
     if more_links is not None:
         links = links.unionByName(more_links).groupBy("source", "target").agg(F.sum("n").alias("n"))
     links = links.checkpoint()
-    trust = spread(spark, links, ruled.where("allowed > 0").select("host", F.col("allowed").alias("weight")))
-    against = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    distrust = spread(spark, against, ruled.where("blocked > 0").select("host", F.col("blocked").alias("weight")))
-    hosts = trust.select("host", "rank", F.lit(0.0).alias("bad")).unionByName(
-        distrust.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("bad"))
-    ).groupBy("host").agg(F.try_divide(F.sum("bad"), F.sum("rank") + F.sum("bad")).alias("distrust"))
+    edges = links.withColumn("kind", F.lit("trust")).unionByName(
+        links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
+    )
+    seeds = ruled.select(F.explode(F.create_map(
+        F.lit("trust"), F.col("allowed"), F.lit("distrust"), F.col("blocked")
+    )).alias("kind", "weight"), "host").where("weight > 0")
+    bad = F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0.0))
+    hosts = spread(spark, edges, seeds).groupBy("host").agg(F.try_divide(bad, F.sum("rank")).alias("distrust"))
     verdict = (
         F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
         .when(F.col("distrust") > most_distrust, "block").otherwise("allow")
