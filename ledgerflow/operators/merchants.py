@@ -13,11 +13,14 @@ so no task receives all rows of one merchant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 STATUSES = ("completed", "pending", "declined", "refunded")
+# Size of the card summaries: 2**15 registers keep the standard error near 0.6%, so an
+# estimate that is 5% off is practically ruled out. Summaries of few cards are small.
+SKETCH_BITS = 15
 
 
 def distinct_triples(txs: DataFrame) -> DataFrame:
@@ -162,6 +165,33 @@ def merchant_heavy_hitters(txs: DataFrame, share: float = 0.01) -> DataFrame:
     ).select("merchant_name", "n_approx")
 
 
+def daily_card_sketches(txs: DataFrame) -> DataFrame:
+    """One summary of the cards seen at each merchant on each day.
+
+    Summaries can be put together for any set of days; a card seen on several of them
+    counts once.
+    """
+    known = txs.where("merchant_name IS NOT NULL AND card_id IS NOT NULL AND tx_date IS NOT NULL")
+    return known.groupBy("merchant_name", F.to_date("tx_date").alias("day")).agg(
+        F.hll_sketch_agg("card_id", F.lit(SKETCH_BITS)).alias("cards")
+    )
+
+
+def cards_within(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Approximate number of different cards per merchant from one day to another."""
+    days = sketches.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return days.groupBy("merchant_name").agg(F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("n_cards_approx"))
+
+
+def trailing_reach(sketches: DataFrame, n_days: int) -> DataFrame:
+    """Approximate number of different cards at each merchant over the ``n_days`` that
+    end with each of its days. A merchant has one row per day, however many payments."""
+    trailing = Window.partitionBy("merchant_name").orderBy(F.unix_date("day")).rangeBetween(1 - n_days, 0)
+    return sketches.select(
+        "merchant_name", "day", F.hll_sketch_estimate(F.hll_union_agg("cards").over(trailing)).alias("n_cards_approx")
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each
 # report returns; the tests compare the operators above with it.
 

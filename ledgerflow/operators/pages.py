@@ -92,12 +92,20 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     return first_per_key(accepted_fetches(pages), PAGE_KEY, [F.col("fetch_id")])
 
 
+def kept_page_figures(pages: DataFrame) -> DataFrame:
+    """Kept pages with the number of their transactions, ``n_txs``, and the time of
+    their block instead of the transactions: both are taken before the first arrival
+    is chosen, so no transaction list is shuffled."""
+    figures = accepted_fetches(pages).select(
+        "block_height", "page", "fetch_id", "received_at", "page_total", F.size("data.list").alias("n_txs"),
+        F.array_min("data.list.block_time").alias("block_time"),
+    )
+    return first_per_key(figures, PAGE_KEY, [F.col("fetch_id")])
+
+
 def accepted_pages(pages: DataFrame) -> DataFrame:
     """One row per kept page: which fetch was kept and how many transactions."""
-    return kept_pages(pages).select(
-        "block_height", "page", "fetch_id", "received_at", "page_total",
-        F.size("data.list").alias("n_txs"),
-    )
+    return kept_page_figures(pages).drop("block_time")
 
 
 def all_input_addresses(tx: Column) -> Column:
@@ -262,10 +270,10 @@ def block_page_gaps(kept: DataFrame) -> DataFrame:
     )
 
 
-def delivered_count_check(kept: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Per kept page: transactions sent versus rows found in the written
-    normalized table."""
-    sent = kept.select("block_height", "page", F.size("data.list").cast("long").alias("n_sent"))
+def delivered_count_check(figures: DataFrame, normalized: DataFrame) -> DataFrame:
+    """Per kept page (see :func:`kept_page_figures`): transactions sent versus rows
+    found in the written normalized table."""
+    sent = figures.select("block_height", "page", F.col("n_txs").cast("long").alias("n_sent"))
     received = normalized.groupBy("block_height", "page").agg(F.count(F.lit(1)).alias("n_received"))
     return (
         sent.join(received, list(PAGE_KEY), "left")
@@ -358,19 +366,16 @@ def hourly_fee_windows(normalized: DataFrame) -> DataFrame:
     )
 
 
-def page_arrival_delays(kept: DataFrame) -> DataFrame:
-    """Per kept page: seconds from the block's time to the page's first arrival.
+def page_arrival_delays(figures: DataFrame) -> DataFrame:
+    """Per kept page (see :func:`kept_page_figures`): seconds from the block's time to the page's first arrival.
 
     Shows how far the fetcher runs behind the chain; a page re-delivered
     later does not count, only the kept (earliest) fetch. ``received_at`` has
     no zone and is read as UTC, like ``block_time`` (epoch seconds).
     """
-    block_time = F.array_min(F.transform("data.list", lambda x: x["block_time"]))
-    return kept.select(
-        "block_height", "page", "fetch_id",
-        block_time.alias("block_time"),
-        "received_at",
-        (F.unix_timestamp("received_at") - block_time).alias("delay_seconds"),
+    return figures.select(
+        "block_height", "page", "fetch_id", "block_time", "received_at",
+        (F.unix_timestamp("received_at") - F.col("block_time")).alias("delay_seconds"),
     )
 
 

@@ -76,7 +76,7 @@ def page_fee_stats(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 def page_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from block time to the first arrival of each kept page."""
-    return P.page_arrival_delays(_kept(spark, folder))
+    return P.page_arrival_delays(P.kept_page_figures(_pages(spark, folder)))
 
 
 def block_fetch_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def block_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def delivered_count_check(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per kept page: transactions sent versus rows in the written normalized table."""
     stored = normalize_block_transactions(spark, folder, out_dir)
-    return P.delivered_count_check(_kept(spark, folder), stored)
+    return P.delivered_count_check(P.kept_page_figures(_pages(spark, folder)), stored)
 
 
 def page_content_conflicts(spark: SparkSession, folder: str) -> DataFrame:

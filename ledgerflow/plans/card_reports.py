@@ -17,6 +17,7 @@ from ledgerflow.operators import quality as Q
 from ledgerflow.operators import shipping as S
 from ledgerflow.operators import spending as P
 from ledgerflow.plans.incremental import append_new_replies
+from ledgerflow.plans.status_log import append_status_changes, compact_status_log
 from ledgerflow.session import ensure_checkpoint_dir, new_work_dir
 from ledgerflow.sources import rates as R
 from ledgerflow.sources.tables import card_tables, read_table
@@ -230,6 +231,28 @@ def merchant_distinct_cards_approx(spark: SparkSession, folder: str) -> DataFram
     return M.merchant_distinct_cards_approx(_txs(spark, folder))
 
 
+def merchant_reach_28d(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Approximate number of different cards at each merchant over the trailing 28 days.
+
+    Stores one summary per merchant and day as ``card_sketches`` under ``out_dir``;
+    :func:`ledgerflow.operators.merchants.cards_within` answers any other range of days
+    from it without the transactions.
+    """
+    out = out_dir or new_work_dir(spark, "merchant_reach")
+    M.daily_card_sketches(_txs(spark, folder)).write.parquet(f"{out}/card_sketches")
+    return M.trailing_reach(spark.read.parquet(f"{out}/card_sketches"), 28)
+
+
+def card_status_log_compaction(
+    spark: SparkSession, folder: str, cutoff: str = "2020-01-01 00:00:00", store: str | None = None
+) -> DataFrame:
+    """Load the card status log into a store, compact it up to ``cutoff`` and return
+    what readers of the store see from then on."""
+    root = store or new_work_dir(spark, "status_log")
+    append_status_changes(spark, root, 0, read_table(spark, folder, "card_status_changes"))
+    return compact_status_log(spark, root, cutoff)
+
+
 def merchant_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants with at least 1% of all distinct transactions."""
     return M.merchant_heavy_hitters(_txs(spark, folder))

@@ -5,6 +5,7 @@ import os
 from table_access import data_dir
 from helpers import assert_same_rows, rows_of_spark
 from ledgerflow.operators import cards as C
+from ledgerflow.operators import pages as P
 from ledgerflow.plans import card_reports as CR
 from ledgerflow.sources.tables import read_table
 
@@ -66,3 +67,13 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     )
     main(["--list"])
     assert "slow_adoption_cards" in capsys.readouterr().out
+
+
+def test_page_figures_keep_transaction_lists_out_of_the_shuffle(spark):
+    pages = read_table(spark, folder(), "block_pages")
+    for report in (P.accepted_pages(pages), P.page_arrival_delays(P.kept_page_figures(pages)), P.kept_page_fee_stats(pages)):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        window = next(line for line in plan.splitlines() if "Window " in line)
+        below = plan[plan.index(window) + len(window):]
+        # The first projection under the window names all that is shuffled.
+        assert "AS data" not in below.splitlines()[1] and "data#" not in window
