@@ -23,7 +23,7 @@ Symbols below ``base`` are token ids, the others are rules in order.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -160,6 +160,40 @@ def read_shard(data: bytes, base: int) -> Iterator[tuple[int | None, np.ndarray]
         yield None if null else doc, ids[first:last]
 
 
+def read_pieces(data: bytes, base: int, wanted: set[int], first: int, size: int | None) -> Iterator[tuple[int, np.ndarray]]:
+    """``size`` token ids from number ``first`` on, of each wanted document of a shard.
+
+    Only the symbols that cover them are unpacked, and only the rules that these name;
+    the stored lengths tell how many ids each symbol stands for.
+    """
+    n_docs, n_rules, n_layers, _ = np.frombuffer(data, "<i8", 4).tolist()
+    at = 32
+    doc_ids, at = np.frombuffer(data, "<i8", n_docs, at), at + 8 * n_docs
+    known, at = np.frombuffer(data, "u1", n_docs, at) == 0, at + n_docs
+    ends, at = np.cumsum(np.frombuffer(data, "<i4", n_docs, at)), at + 4 * (n_docs + n_layers)
+    rules, at = np.frombuffer(data, "<i4", 2 * n_rules, at).reshape(-1, 2), at + 8 * n_rules
+    lengths, at = np.frombuffer(data, "<i4", n_rules, at), at + 4 * n_rules
+    for i in np.flatnonzero(known & np.isin(doc_ids, list(wanted))).tolist():
+        start = int(ends[i - 1]) if i else 0
+        packed = np.frombuffer(data, "u1", 3 * (int(ends[i]) - start), at + 3 * start).reshape(-1, 3)
+        symbols = packed.astype(np.int64) @ [1, 1 << 8, 1 << 16]
+        covered = np.ones(len(symbols), np.int64)
+        covered[symbols >= base] = lengths[symbols[symbols >= base] - base]
+        total = np.r_[0, np.cumsum(covered)]
+        last = int(total[-1]) if size is None else min(first + size, int(total[-1]))
+        low = max(int(np.searchsorted(total, first, side="right")) - 1, 0)
+        high = int(np.searchsorted(total, last, side="left"))
+        symbols = symbols[low:high]
+        while (named := symbols >= base).any():
+            # Each rule makes room for its second symbol and is replaced by both.
+            places = np.cumsum(1 + named) - 1 - named
+            pairs = rules[symbols[named] - base]
+            symbols = np.repeat(symbols, 1 + named)
+            symbols[places[named]], symbols[places[named] + 1] = pairs.T
+        skipped = first - int(total[low])
+        yield int(doc_ids[i]), symbols[skipped : skipped + max(last - first, 0)].astype("<u4")
+
+
 @lru_cache(2)
 def library_word_ids(path: str) -> tuple[WordIds, int]:
     """Words met by this Python worker with the ids the tokenizers library gives."""
@@ -256,3 +290,38 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     return docs.join(checked_broadcast(starts), F.col("first_doc").eqNullSafe(F.col("at")) & (F.col("part") == F.col("of"))).select(
         "doc_id", (F.col("before") + F.col("inner")).alias("start"), "n_tokens", "ids"
     )
+
+
+def read_documents(
+    spark: SparkSession, path: str, doc_ids: Sequence[int], first: int = 0, size: int | None = None
+) -> DataFrame:
+    """``doc_id`` and ``ids`` of a few documents, without expanding their shards.
+
+    ``first`` and ``size`` ask for a part of each document: so many token ids, from that
+    number on. Ids that no document has are left out; of documents with the same id all
+    are returned.
+    """
+    wanted = sorted({int(x) for x in doc_ids})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for base, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = list(read_pieces(data.as_py(), base, set(wanted), first, size))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([doc for doc, _ in found], pa.int64()), pa.array([ids.tobytes() for _, ids in found], pa.binary()),
+                ], ["doc_id", "ids"])
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    # The first document of each shard is a column of its own: finding the shards reads
+    # nothing else, and Parquet then skips the others. A document can end one shard and
+    # have a namesake at the start of the next.
+    order = Window.orderBy(F.col("first_doc").asc_nulls_first(), "part")
+    ranges = shards.select("first_doc", F.lead("first_doc").over(order).alias("until"))
+    holds = F.exists(F.lit(wanted).cast("array<bigint>"), lambda x: (
+        F.coalesce(F.col("first_doc") <= x, F.lit(True)) & F.coalesce(x <= F.col("until"), F.lit(True))
+    ))
+    starts = [row.first_doc for row in ranges.where(holds).select("first_doc").distinct().collect()]
+    chosen = F.col("first_doc").isin([x for x in starts if x is not None])
+    if None in starts:
+        chosen = chosen | F.col("first_doc").isNull()
+    return shards.where(chosen).select("base", "data").mapInArrow(unpack, "doc_id long, ids binary")

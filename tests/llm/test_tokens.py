@@ -50,6 +50,20 @@ def test_stored_ids_are_read_back_in_document_order(spark, path, tmp_path):
     assert [r.start for r in got] == list(np.cumsum([0, *map(len, ids)])[:-1])
 
 
+def test_single_documents_equal_the_full_reader(spark, path, tmp_path):
+    documents = [*texts(9, 60), "of the " * 400, "of the " * 700]
+    rows = [*enumerate(documents), (None, "no id"), (5, "a namesake"), (5, "of the " * 300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    packed_ids.write_token_ids(frame, str(tmp_path / "ids"), path, shard_ids=400)
+    everything = packed_ids.read_token_ids(spark, str(tmp_path / "ids")).collect()
+    asked = [0, 5, 17, len(documents) - 1, len(documents) - 2, 99_999]
+    for first, size in ((0, None), (0, 3), (7, 50), (1300, 10), (10**6, 5)):
+        got = packed_ids.read_documents(spark, str(tmp_path / "ids"), asked, first, size).collect()
+        end = None if size is None else 4 * (first + size)
+        assert sorted((r.doc_id, bytes(r.ids)) for r in got) == sorted(
+            (r.doc_id, bytes(r.ids)[4 * first:end]) for r in everything if r.doc_id in asked)
+
+
 def test_grammar_restores_runs_and_empty_documents():
     for seed in range(60):
         rng = np.random.default_rng(seed)
