@@ -14,7 +14,7 @@ from ledgerflow.functions.columns import month_start
 from ledgerflow.operators.keys import checked_broadcast
 from ledgerflow.operators.spending import COMPLETED, RATES_CTE, with_usd
 
-STOLEN = "reported_stolen"
+ACTIVATED, STOLEN = "activated", "reported_stolen"
 LOST_OR_STOLEN = ("reported_lost", STOLEN)
 
 
@@ -35,6 +35,47 @@ def settled_transactions(txs: DataFrame) -> DataFrame:
     return current.select("id", "_row.*").select(*txs.columns)
 
 
+def card_usability(instances: DataFrame, changes: DataFrame) -> DataFrame:
+    """Spans of time per card: how many of its instances are activated from ``since``
+    until ``until`` (null: to this day), and the change that began the span.
+
+    Each change adds or takes away one activated instance; the running sum per card is
+    worked out over status changes only, never over payments.
+    """
+    order = ["changed_at", "change_id"]
+    dated = changes.where("changed_at IS NOT NULL").distinct().withColumn(
+        "active", (F.col("status") == ACTIVATED).cast("int")
+    )
+    was = F.lag("active", 1, 0).over(Window.partitionBy("card_instance_id").orderBy(*order))
+    cards = instances.select(F.col("id").alias("card_instance_id"), "card_id").distinct()
+    steps = dated.withColumn("step", F.col("active") - was).join(cards, "card_instance_id")
+    by_card = Window.partitionBy("card_id").orderBy(*order)
+    return steps.select(
+        "card_id", F.col("changed_at").alias("since"), F.lead("changed_at").over(by_card).alias("until"), "status",
+        F.sum("step").over(by_card.rowsBetween(Window.unboundedPreceding, 0)).alias("n_active"),
+    )
+
+
+def card_usage_audit(txs: DataFrame, instances: DataFrame, changes: DataFrame) -> DataFrame:
+    """Completed payments at moments when no instance of the card was activated.
+
+    ``tx_date`` is when the payment was authorized: the earliest date of its rows. The
+    last status of any instance of the card tells why it wasn't usable; it is null for
+    cards without instances or before their first change.
+    """
+    settled = settled_transactions(txs).where((F.col("status") == COMPLETED) & F.col("card_id").isNotNull())
+    authorized = txs.groupBy("id").agg(F.min("tx_date").alias("tx_date")).where("tx_date IS NOT NULL")
+    payments = settled.select("id", "card_id").join(authorized, "id")
+    spans = card_usability(instances, changes)
+    during = (
+        (payments.card_id == spans.card_id) & (F.col("tx_date") >= F.col("since"))
+        & (F.col("until").isNull() | (F.col("tx_date") < F.col("until")))
+    )
+    return payments.join(spans, during, "left").where("n_active IS NULL OR n_active = 0").select(
+        "id", payments.card_id, "tx_date", F.col("status").alias("last_status"), F.col("since").alias("last_changed_at")
+    )
+
+
 def lost_card_spend(instances: DataFrame, txs: DataFrame, rates: DataFrame) -> DataFrame:
     """Per lost or stolen instance: completed spend on its card from the report
     until the next activation of any instance of the card.
@@ -217,3 +258,25 @@ WITH months AS (
 )
 SELECT month, status, count(*) AS n_cards FROM states GROUP BY month, status
 """
+
+CARD_USAGE_AUDIT_SQL = f"""
+WITH settled AS ({SETTLED_TRANSACTIONS_SQL}),
+payments AS (
+    SELECT s.id, s.card_id, (SELECT min(t.tx_date) FROM card_transactions t WHERE t.id = s.id) AS tx_date
+    FROM settled s WHERE s.status = 'completed' AND s.card_id IS NOT NULL
+), known AS (
+    SELECT DISTINCT p.id, p.card_id, p.tx_date, i.id AS instance_id, c.change_id, c.changed_at, c.status
+    FROM payments p
+    LEFT JOIN card_instance i ON i.card_id = p.card_id
+    LEFT JOIN card_status_changes c ON c.card_instance_id = i.id AND c.changed_at <= p.tx_date
+    WHERE p.tx_date IS NOT NULL
+), at_the_time AS (
+    SELECT id, card_id, tx_date, instance_id, arg_max(status, (changed_at, change_id)) AS status
+    FROM known GROUP BY ALL
+), unusable AS (
+    SELECT id FROM at_the_time GROUP BY id HAVING NOT coalesce(bool_or(status = 'activated'), false)
+)
+SELECT id, card_id, tx_date, arg_max(status, (changed_at, change_id)) FILTER (WHERE change_id IS NOT NULL) AS last_status,
+       max(changed_at) AS last_changed_at
+FROM known SEMI JOIN unusable USING (id) GROUP BY id, card_id, tx_date
+"""

@@ -167,6 +167,12 @@ def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return A.address_clusters(spark, _stored_addresses(spark, folder, "address_clusters"))
 
 
+def owner_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Who pays whom: payments between clusters of addresses spent together."""
+    normalized = _stored_addresses(spark, folder, "owner_payments")
+    return A.owner_payments(normalized, A.address_clusters(spark, normalized))
+
+
 def address_reachability(spark: SparkSession, folder: str, seed: str | None = None) -> DataFrame:
     """Addresses reachable within four hops from ``seed`` (default: the
     address that is an input of the most transactions)."""

@@ -319,6 +319,13 @@ def settled_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return H.settled_transactions(_txs(spark, folder))
 
 
+def card_usage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that went through although no copy of the card was usable."""
+    return H.card_usage_audit(
+        _txs(spark, folder), read_table(spark, folder, "card_instance"), read_table(spark, folder, "card_status_changes")
+    )
+
+
 def lost_card_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Completed USD spend on cards between their loss and their replacement."""
     return H.lost_card_spend(

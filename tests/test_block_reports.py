@@ -145,6 +145,7 @@ def test_strict_rejects_fail(spark):
 
 GRAPH_CASES = [
     (BR.address_clusters, AD.ADDRESS_CLUSTERS_SQL),
+    (BR.owner_payments, AD.OWNER_PAYMENTS_SQL),
     (BR.address_reachability, AD.ADDRESS_REACHABILITY_SQL),
 ]
 

@@ -41,6 +41,7 @@ CASES = [
     (CR.latest_shipping_status, shipping.LATEST_SHIPPING_STATUS_SQL),
     (CR.shipping_status_funnel, shipping.SHIPPING_STATUS_FUNNEL_SQL),
     (CR.settled_transactions, card_history.SETTLED_TRANSACTIONS_SQL),
+    (CR.card_usage_audit, card_history.CARD_USAGE_AUDIT_SQL),
     (CR.lost_card_spend, card_history.LOST_CARD_SPEND_SQL),
     (CR.common_purchase_points, card_history.COMMON_PURCHASE_POINTS_SQL),
     (CR.card_states_by_month, card_history.CARD_STATES_BY_MONTH_SQL),
