@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keys import broadcast_within
+from ledgerflow.operators.keys import broadcast_within, checked_broadcast
 from ledgerflow.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -136,4 +136,5 @@ def url_verdicts(
         F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
         .when(F.col("distrust") > most_distrust, "block").otherwise("allow")
     )
-    return judged.join(hosts, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "distrust")
+    # Pages crowd on a few hosts, so they stay where they are while hosts are few enough.
+    return judged.join(checked_broadcast(hosts), "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "distrust")
