@@ -7,7 +7,7 @@ the transactions, months are merged from changes rather than listed per card.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import month_start
@@ -18,21 +18,23 @@ ACTIVATED, STOLEN = "activated", "reported_stolen"
 LOST_OR_STOLEN = ("reported_lost", STOLEN)
 
 
-def settled_transactions(txs: DataFrame) -> DataFrame:
-    """One row per transaction id: its current record.
+def record_rank() -> Column:
+    """A transaction record as a struct; the greatest of an id is its current record.
 
     A row that is not pending beats a pending one; then the latest date wins,
     then the greatest amount, then the last status. The remaining columns only
     break ties, so the result does not depend on the order of the rows.
     """
-    rows = txs.withColumn("status", F.lower(F.trim("status")))
-    columns = [c for c in txs.columns if c != "id"]
-    order = F.struct(
-        (~F.col("status").eqNullSafe("pending")).alias("final"), "tx_date", "transaction_amount", "status",
+    status = F.lower(F.trim("status"))
+    return F.struct(
+        (~status.eqNullSafe("pending")).alias("final"), "tx_date", "transaction_amount", status.alias("status"),
         "card_id", "merchant_name", "transaction_currency",
     )
-    current = rows.groupBy("id").agg(F.max_by(F.struct(*columns), order).alias("_row"))
-    return current.select("id", "_row.*").select(*txs.columns)
+
+
+def settled_transactions(txs: DataFrame) -> DataFrame:
+    """One row per transaction id: its current record (see :func:`record_rank`)."""
+    return txs.groupBy("id").agg(F.max(record_rank()).alias("_row")).select("id", "_row.*").select(*txs.columns)
 
 
 def card_usability(instances: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,8 +67,12 @@ def card_usage_audit(txs: DataFrame, instances: DataFrame, changes: DataFrame) -
     """
     settled = settled_transactions(txs).where((F.col("status") == COMPLETED) & F.col("card_id").isNotNull())
     authorized = txs.groupBy("id").agg(F.min("tx_date").alias("tx_date")).where("tx_date IS NOT NULL")
-    payments = settled.select("id", "card_id").join(authorized, "id")
-    spans = card_usability(instances, changes)
+    return unusable_payments(settled.select("id", "card_id").join(authorized, "id"), card_usability(instances, changes))
+
+
+def unusable_payments(payments: DataFrame, spans: DataFrame) -> DataFrame:
+    """Payments (``id``, ``card_id``, ``tx_date``) outside all spans in which their card
+    was usable, with the last change of the card before them."""
     during = (
         (payments.card_id == spans.card_id) & (F.col("tx_date") >= F.col("since"))
         & (F.col("until").isNull() | (F.col("tx_date") < F.col("until")))
