@@ -17,7 +17,7 @@ as in an object store, are read whole, one shard at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -78,6 +78,9 @@ def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, before, offsets
 
 
+Reader = Callable[[Chunk], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
 def packed(before: np.ndarray, token: np.ndarray, n: np.ndarray) -> bytes:
     """Counted pairs as bytes: each distinct word once, then the pairs as places."""
     names, at = np.unique(np.r_[before, token], return_inverse=True)
@@ -102,7 +105,7 @@ def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return names[at[:size]], names[at[size:]], n
 
 
-def count_pairs(texts: DataFrame, text: str, bits: int) -> DataFrame:
+def count_pairs(texts: DataFrame, text: str, bits: int, read: Reader = tokens) -> DataFrame:
     """``shard``, ``pairs``: word pairs counted in parts and packed by shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +124,7 @@ def count_pairs(texts: DataFrame, text: str, bits: int) -> DataFrame:
 
         for batch in batches:
             for chunk in text_chunks(batch.column(0)):
-                token, before, _ = tokens(chunk)
+                token, before, _ = read(chunk)
                 held.append((before, token))
                 if sum(len(x) for x, _ in held) >= COUNTED:
                     yield merged()
@@ -315,14 +318,15 @@ class PairModel:
         return np.log10(np.where(followed > 0, kept / np.maximum(followed, 1), single)), n
 
 
-def train(spark: SparkSession, texts: DataFrame, text: str = "text") -> PairModel:
+def train(spark: SparkSession, texts: DataFrame, text: str = "text", read: Reader = tokens) -> PairModel:
     """Count the word pairs of all texts and store them under ``spark.checkpoint.dir``.
 
-    Null texts are empty ones: their only token is the end mark.
+    Null texts are empty ones: their only token is the end mark. ``read`` may put
+    several words in one place.
     """
     folder = new_work_dir(spark, "word-pairs")
     bits = max(int(spark.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
-    parts = count_pairs(texts, text, bits).repartition("shard").sortWithinPartitions("shard")
+    parts = count_pairs(texts, text, bits, read).repartition("shard").sortWithinPartitions("shard")
     sides = parts.mapInArrow(word_sides, "key long, " + ", ".join(f"{x} long" for x in WORD_VALUES))
     single = sides.groupBy("key").agg(*[F.sum(x).alias(x) for x in WORD_VALUES])
     single = single.repartition(F.shiftright("key", 64 - bits)).sortWithinPartitions("key")

@@ -1,6 +1,8 @@
 """Document quality rules: simple word rules and n-gram perplexity bands.
 
-A character model of each language, with modified Kneser-Ney smoothing, is
+Two models judge a text, both with modified Kneser-Ney smoothing. A model of word pairs
+grows with the corpus and tells text whose words don't follow one another as usual (see
+:mod:`ledgerflow.llm.word_order`). A character model of each language, with modified Kneser-Ney smoothing, is
 counted over all documents. Characters are folded into 64 symbols, so a
 language has at most 2**24 different 4-grams however large the corpus (tens of
 thousands in practice), and the model can be sent to every task.
@@ -22,12 +24,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import lm_scoring, word_order
 from ledgerflow.llm.arrays import IS_SPACE, Chunk, mix, seen_before, span_hashes, sums, text_chunks, words
 
 ORDER, SYMBOLS = 4, 64
 # A document is rejected below (1 - LOWER) or above (1 + UPPER) times the
 # entropy of its language, less or more STRAY standard errors.
 LOWER, UPPER, STRAY = 0.05, 0.75, 1.5
+# The same for the surprise of its words.
+WORDS_LOWER, WORDS_UPPER, WORDS_STRAY = 0.15, 0.1, 3.0
 MIN_WORDS, WINDOW, MAX_REPEATED_PERCENT = 10, 5, 20
 
 IS_SYMBOL = np.zeros(256, bool)
@@ -35,7 +40,7 @@ IS_SYMBOL[list(b"#*$%&|<>")] = True
 
 VERDICT_TYPE = (
     "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,"
-    "base_failed:boolean,perplexity:double,kept:boolean>"
+    "base_failed:boolean,perplexity:double,word_perplexity:double,kept:boolean>"
 )
 
 
@@ -119,9 +124,11 @@ class Level:
 
 
 class LanguageModels:
-    """Modified Kneser-Ney models of all languages in sorted hash arrays."""
+    """Modified Kneser-Ney models of the characters of all languages in sorted hash
+    arrays, and the model of their words."""
 
-    def __init__(self, counts: pa.Table):
+    def __init__(self, counts: pa.Table, words: word_order.WordOrder):
+        self.words = words
         parts: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(ORDER)]
         self.expected: dict[str, tuple[float, float]] = {}
         languages = counts["language"].to_numpy(zero_copy_only=False)
@@ -190,7 +197,7 @@ class LanguageModels:
 
 def train(documents: DataFrame, text: str = "text", language: str = "lang") -> LanguageModels:
     """Count all documents and build the models of their languages."""
-    return LanguageModels(count_ngrams(documents, text, language).toArrow())
+    return LanguageModels(count_ngrams(documents, text, language).toArrow(), word_order.train(documents, text, language))
 
 
 def word_rules(chunk: Chunk) -> dict[str, np.ndarray]:
@@ -231,10 +238,26 @@ def word_rules(chunk: Chunk) -> dict[str, np.ndarray]:
     }
 
 
+def outside(
+    entropy: np.ndarray, number: np.ndarray, expected: np.ndarray, lower: float, upper: float, stray: float
+) -> np.ndarray:
+    """Whether means of ``number`` values lie outside the band around what is expected."""
+    mean, spread = expected.T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        off = stray * spread / np.sqrt(number)
+        return (entropy < (1 - lower) * mean - off) | (entropy > (1 + upper) * mean + off)
+
+
 def judge(texts: pa.Array, languages: pa.Array, models: LanguageModels) -> pa.StructArray:
     names = [x or "" for x in languages.to_pylist()]
     keys = np.array([language_key(x) for x in names], np.uint64)
-    expected = np.array([models.expected.get(x, (np.nan, np.nan)) for x in names]).reshape(-1, 2)
+    expected, usual = (
+        np.array([known.get(x, (np.nan, np.nan)) for x in names]).reshape(-1, 2)
+        for known in (models.expected, models.words.expected)
+    )
+    surprises = [models.words.surprise(chunk) for chunk in text_chunks(texts, lm_scoring.SCORED)]
+    n_tokens, total = (np.concatenate([x[i] for x in surprises] or [np.zeros(0)]) for i in (0, 1))
+    by_word = total / n_tokens
     parts = []
     for chunk in text_chunks(texts):
         found = word_rules(chunk)
@@ -245,14 +268,15 @@ def judge(texts: pa.Array, languages: pa.Array, models: LanguageModels) -> pa.St
         logs = models.logs(packed[inside], keys[chunk.first : chunk.last][owner])
         with np.errstate(invalid="ignore", divide="ignore"):
             entropy = -np.bincount(owner, logs, len(number)) / number
-            mean, spread = expected[chunk.first : chunk.last].T
-            stray = STRAY * spread / np.sqrt(number)
-            outside = (entropy < (1 - LOWER) * mean - stray) | (entropy > (1 + UPPER) * mean + stray)
+        own = slice(chunk.first, chunk.last)
+        odd = outside(entropy, number, expected[own], LOWER, UPPER, STRAY)
+        odd |= outside(by_word[own], n_tokens[own], usual[own], WORDS_LOWER, WORDS_UPPER, WORDS_STRAY)
         failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-        parts.append({**found, "base_failed": failed, "perplexity": np.exp(entropy), "kept": ~failed & ~outside})
+        parts.append({**found, "base_failed": failed, "perplexity": np.exp(entropy),
+                      "word_perplexity": np.exp(by_word[own]), "kept": ~failed & ~odd})
     fields = {
         **dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), pa.int64()),
-        "base_failed": pa.bool_(), "perplexity": pa.float64(), "kept": pa.bool_(),
+        "base_failed": pa.bool_(), "perplexity": pa.float64(), "word_perplexity": pa.float64(), "kept": pa.bool_(),
     }
     columns = [
         pa.array(np.concatenate([x[name] for x in parts]) if parts else [], kind, from_pandas=True)
@@ -266,9 +290,10 @@ def verdict(text: Column, language: Column, models: LanguageModels) -> Column:
 
     ``base_failed`` is true for fewer than 10 words, or if over a fifth of the
     words lie in 5-word windows that occur more than once. ``kept`` also asks for
-    a perplexity within the bands of the language. A null text has no words; a
-    text too short for one n-gram has a null perplexity. A null language is a
-    language of its own, one without a model has no bands.
+    both perplexities, of characters and of words, to lie within the bands of the
+    language. A null text has no words; a text too short for one n-gram has a null
+    perplexity of characters. A null language is a language of its own, one without a
+    model has no bands.
     """
     from pyspark.sql import SparkSession
 

@@ -41,6 +41,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines",
         "found.n_repeat_words", "found.base_failed", "found.kept", "found.perplexity",
+        "found.word_perplexity",
     )
 
 
