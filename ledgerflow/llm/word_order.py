@@ -2,9 +2,10 @@
 
 A model of word pairs is counted over all documents and kept in files that workers map
 into memory (see :mod:`ledgerflow.llm.lm_scoring`). It grows with the corpus: the more
-text, the more words are common enough to have pairs of their own. All other words
-share one place, within which each of them is equally likely; so every word counts, but
-pairs that only one text contains, and that say nothing about it, take no space.
+text, the more words are common enough to have pairs of their own. What counts as common
+rises with the square root of the text, so that the pairs these words can form grow in
+proportion to it. All other words share one place, within which each of them is equally
+likely; every word counts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from ledgerflow.llm import lm_scoring as L
 from ledgerflow.llm.arrays import Chunk, text_chunks
 from ledgerflow.session import new_work_dir
 
-# Occurrences from which on a word has pairs of its own, and the place of other words.
-COMMON, RARE = 200, np.int64(3_037_000_493_165_411_201)
+# A word has pairs of its own if it occurs this often, times the root of the number of all
+# words; the place of other words.
+COMMON, RARE = 0.1, np.int64(3_037_000_493_165_411_201)
 
 
 @dataclass
@@ -65,10 +67,10 @@ def _vocabulary(texts: DataFrame) -> Vocabulary:
     spark = texts.sparkSession
     folder = new_work_dir(spark, "common-words")
     bits = max(int(spark.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
-    common = F.col("n") >= COMMON
+    counted = _count_words(texts).groupBy("key").agg(F.sum("n").alias("n"))
+    common = F.col("n") >= COMMON * F.sqrt(counted.agg(F.sum("n")).scalar())
     kept = (
-        _count_words(texts).groupBy("key").agg(F.sum("n").alias("n"))
-        .groupBy(F.when(common, F.col("key")).otherwise(F.lit(int(RARE))).alias("key"))
+        counted.groupBy(F.when(common, F.col("key")).otherwise(F.lit(int(RARE))).alias("key"))
         .agg(F.sum(F.when(common, F.col("n")).otherwise(1)).alias("n"))
         .repartition(F.shiftright("key", 64 - bits)).sortWithinPartitions("key")
     )

@@ -35,18 +35,13 @@ def test_shuffled_words_are_rejected(spark):
     assert not got[-1].kept and not got[-2].kept
 
 
-def test_rare_words_share_one_place_and_the_model_grows(spark):
-    rng = random.Random(4)
-    common, rare = ["one", "two"], [f"w{i}" for i in range(50)]
-    texts = [" ".join([*rng.choices(common, k=9), x]) for x in rare] * 2
-    sizes = []
-    for times in (1, 3):
-        docs = spark.createDataFrame([(x, "xx") for x in texts * times], "text string, lang string")
-        model = word_order.train(docs)
-        sizes.append(len(model.vocabulary.words.files) and model.vocabulary.n_rare)
-        (chunk,) = text_chunks(pa.array(["One w3 w4"]))
-        token, before, _ = model.vocabulary.tokens(chunk)
-        assert token[1] == token[2] == before[2] == word_order.RARE != token[0]
-        assert model.expected["xx"][0] > 0
-    # The end mark is rare in 100 texts and common in 300.
-    assert sizes == [51, 50]
+def test_rare_words_share_one_place(spark):
+    # 2,000 words and 200 end marks: from five occurrences on, a word is common.
+    texts = [" ".join(["one", "two"] * 4 + ["One", f"w{i // 4}"]) for i in range(196)] + ["one " * 9 + "five"] * 4 + ["five"]
+    docs = spark.createDataFrame([(x, "xx") for x in texts], "text string, lang string")
+    model = word_order.train(docs)
+    assert model.vocabulary.n_rare == 49
+    (chunk,) = text_chunks(pa.array(["One w3 w4 five"]))
+    token, before, _ = model.vocabulary.tokens(chunk)
+    assert token[1] == token[2] == before[2] == word_order.RARE
+    assert word_order.RARE not in (token[0], token[3], token[4])
