@@ -91,17 +91,26 @@ def merchant_status_pivot(txs: DataFrame) -> DataFrame:
 def merchant_tx_counts_rollup(txs: DataFrame) -> DataFrame:
     """Distinct transactions per (merchant, status), per merchant and overall.
 
-    ``level`` tells rolled-up rows apart from real NULL groups.
+    ``level`` tells rolled-up rows apart from real NULL groups. Each id's merchants and
+    statuses are put in order once: its first row counts overall, its first row of a
+    merchant for that merchant. Only these counts are rolled up, not the transactions.
     """
     levels = {0: "merchant_status", 1: "merchant", 3: "all"}
     level = F.element_at(
         F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(v))]),
         F.grouping_id(),
     )
+    before = F.lag(F.struct("merchant_name")).over(Window.partitionBy("id").orderBy("merchant_name", "status"))
+    same_merchant = F.col("before.merchant_name").eqNullSafe(F.col("merchant_name"))
+    first_of_id = F.col("id").isNotNull() & F.col("before").isNull()
+    first_of_merchant = first_of_id | (F.col("before").isNotNull() & ~same_merchant & F.col("id").isNotNull())
+    counts = (
+        distinct_triples(txs).withColumn("before", before).groupBy("merchant_name", "status")
+        .agg(F.count("id").alias("n_pair"), F.count_if(first_of_merchant).alias("n_merchant"), F.count_if(first_of_id).alias("n_all"))
+    )
+    n = F.when(F.grouping_id() == 0, F.sum("n_pair")).when(F.grouping_id() == 1, F.sum("n_merchant")).otherwise(F.sum("n_all"))
     return (
-        txs.select("merchant_name", "status", "id").distinct()
-        .rollup("merchant_name", "status")
-        .agg(F.count_distinct("id").alias("n"), level.alias("level"))
+        counts.rollup("merchant_name", "status").agg(n.alias("n"), level.alias("level"))
         .select("level", "merchant_name", "status", "n")
     )
 

@@ -126,3 +126,15 @@ def test_distinct_cards_estimate_within_bound(spark, folder_name):
         n, rows = exact[r.merchant_name]
         assert r.n_rows == rows
         assert abs(r.n_cards_approx - n) <= (2 if n < 40 else 0.05 * n), (r, n)
+
+
+def test_rollup_counts_ids_without_repeating_transactions_per_level(spark):
+    """The records are made up for the test."""
+    rows = [(1, "a", "x"), (1, "a", "y"), (1, None, "x"), (1, None, None), (2, "a", "x"), (2, "a", "x"), (None, "b", "x")]
+    counts = merchants.merchant_tx_counts_rollup(spark.createDataFrame(rows, "id long, merchant_name string, status string"))
+    assert {tuple(r) for r in counts.collect()} == {
+        ("merchant_status", "a", "x", 2), ("merchant_status", "a", "y", 1), ("merchant_status", None, "x", 1),
+        ("merchant_status", None, None, 1), ("merchant_status", "b", "x", 0),
+        ("merchant", "a", None, 2), ("merchant", None, None, 1), ("merchant", "b", None, 0), ("all", None, None, 2),
+    }
+    assert "distinct id" not in counts._jdf.queryExecution().optimizedPlan().toString()
