@@ -1,6 +1,7 @@
 """Strict loading of a folder of card CSV files as named tables.
 
-Every top-level ``*.csv`` file becomes a table named by its file stem. Files
+Every top-level ``*.csv`` file becomes a table named by its file stem. A large table
+may be a folder of that name with part files, as Spark writes it. Files
 have a header, commas, ``yyyy-MM-dd HH:mm:ss`` timestamps and empty fields
 for NULL; columns may come in any order and are bound by header name, with
 the declared types of the known tables (unknown columns stay strings).
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
-from ledgerflow.sources.files import list_files
+from ledgerflow.sources.files import list_dirs, list_files
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -39,7 +40,7 @@ def schema_for(header: list[str], declared: T.StructType | None) -> T.StructType
 
 
 def read_strict_csv(spark: SparkSession, path: str, declared: T.StructType | None) -> DataFrame:
-    """One CSV file with types bound by header name, failing on malformed rows."""
+    """One CSV file, or folder of part files, with types bound by header name, failing on malformed rows."""
     header = header_of(spark, path)
     df = (
         spark.read.schema(schema_for(header, declared))
@@ -75,13 +76,14 @@ def full_parse_count(df: DataFrame) -> DataFrame:
 def load_csv_folder(
     spark: SparkSession, folder: str, declared: dict[str, T.StructType] | None = None
 ) -> DataFrame:
-    """Register every top-level ``.csv`` file of ``folder`` as a temp view named
+    """Register every top-level ``.csv`` file, or folder of part files, of ``folder`` as a temp view named
     by its stem (replacing an older view of that name) and return one row per
     table with its row count. Fails if any row of any file is malformed, before
     any view is replaced."""
     declared = schemas.TABLES if declared is None else declared
     tables, counts = {}, []
-    for path in list_files(spark, folder, ".csv"):
+    parted = [f"{folder}/{name}" for name in list_dirs(spark, folder) if name.endswith(".csv")]
+    for path in sorted(list_files(spark, folder, ".csv") + parted, key=os.path.basename):
         stem = os.path.splitext(os.path.basename(path))[0]
         df = read_strict_csv(spark, path, declared.get(stem))
         tables[stem] = df

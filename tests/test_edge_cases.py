@@ -273,6 +273,20 @@ def test_strict_csv_load_binds_by_header_and_fails_on_bad_rows(spark, tmp_path):
             load_csv_folder(spark, str(bad)).collect()
 
 
+def test_csv_folder_of_part_files_is_one_table(spark, tmp_path):
+    from ledgerflow.sources.csv_tables import load_csv_folder
+
+    parts = tmp_path / "card.csv"
+    parts.mkdir()
+    for i in (1, 2):
+        (parts / f"part-{i}.csv").write_text(f"status,creation_date,id\nACTIVE,2020-01-01 10:00:00,{i}\n")
+    assert [tuple(r) for r in load_csv_folder(spark, str(tmp_path)).collect()] == [("card", 2)]
+    assert sorted(r.id for r in spark.table("card").collect()) == [1, 2]
+    (parts / "part-3.csv").write_text("status,creation_date,id\nACTIVE,2020-01-01 10:00:00,x\n")
+    with pytest.raises(Exception):
+        load_csv_folder(spark, str(tmp_path)).collect()
+
+
 def test_json_pages_read_numbers_and_strings(spark, tmp_path):
     from ledgerflow.sources.pages_json import page_headers, read_block_pages_json
 
