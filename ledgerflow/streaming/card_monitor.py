@@ -7,7 +7,8 @@ while no copy of the card was usable. All of this is committed together (see
 on with neither gaps nor repeats.
 
 A record that is equal to an earlier one in all columns is dropped, however late it
-comes; the stream's checkpoint remembers them. Of each transaction a batch only stores
+comes: each batch is compared with the stored records, so the stream keeps no state that
+grows with them. Of each transaction a batch only stores
 sums that can be added up later, so nothing already stored has to be rewritten.
 Transaction ids are never null.
 """
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow import schemas
 from ledgerflow.operators import card_history as H
 from ledgerflow.operators.keys import checked_broadcast
 from ledgerflow.operators.quality import TRANSACTION_VALIDATION_SQL, validate_transactions
 from ledgerflow.operators.spending import COMPLETED
-from ledgerflow.streaming.batch_store import BatchStore
+from ledgerflow.streaming.batch_store import Batch, BatchStore
 from ledgerflow.streaming.changelog import BATCH_COLUMN, COMPACT_EVERY, latest, tagged
 from ledgerflow.streaming.sinks import AVAILABLE_NOW
 
@@ -61,7 +63,13 @@ def _added_up(sums: DataFrame) -> DataFrame:
     )
 
 
-def _judged(store: BatchStore, new: DataFrame, tables: CardTables) -> DataFrame:
+def _unseen(store: BatchStore, records: DataFrame) -> DataFrame:
+    """The different records of a batch that no earlier batch had."""
+    columns = schemas.CARD_TRANSACTIONS.names
+    return records.select(*columns).subtract(store.read("records", schemas.CARD_TRANSACTIONS).select(*columns))
+
+
+def _judged(store: BatchStore, batch: Batch, new: DataFrame, tables: CardTables) -> DataFrame:
     """Every transaction of a batch that needs an alert, and those of earlier batches
     that need none (any more), with null in place of the alert."""
     earlier = store.read("transactions", SUMS).join(checked_broadcast(new.select("id")), "id", "left_semi")
@@ -69,6 +77,8 @@ def _judged(store: BatchStore, new: DataFrame, tables: CardTables) -> DataFrame:
     payments = known.where((F.col("current.status") == COMPLETED) & F.col("authorized_at").isNotNull()).select(
         "id", "current.card_id", F.col("authorized_at").alias("tx_date")
     )
+    # Written, because each use of them would add up the sums again.
+    payments = batch.write("payments", payments)
     # Only the history of the cards that paid is put in order.
     paying = checked_broadcast(payments.select("card_id").distinct())
     instances = tables.instances.join(paying, "card_id", "left_semi")
@@ -80,15 +90,15 @@ def _judged(store: BatchStore, new: DataFrame, tables: CardTables) -> DataFrame:
 
 
 def store_batch(store: BatchStore, records: DataFrame, number: int, tables: CardTables) -> None:
-    """Take in one batch of new records; does nothing if it was taken in before."""
+    """Take in one batch of records; does nothing if it was taken in before."""
     if store.has(number):
         return
     batch = store.begin(number)
-    # Written first, because each use of the stream's rows would look up its state again.
-    arrived = batch.write("arrivals", records)
+    # Written first, because each use of these rows would compare them again.
+    arrived = batch.write("arrivals", _unseen(store, records))
     checked = batch.write("records", validate_transactions(arrived, tables.cards, tables.rates))
     new = batch.write("transactions", _sums(checked))
-    batch.write("alerts", tagged(_judged(store, new, tables), number))
+    batch.write("alerts", tagged(_judged(store, batch, new, tables), number))
     batch.commit()
 
 
@@ -111,7 +121,7 @@ def start_monitor(
             compact(store)
 
     return (
-        records.dropDuplicates().writeStream.foreachBatch(take_in).option("checkpointLocation", f"{checkpoint_dir}/cards")
+        records.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{checkpoint_dir}/cards")
         .queryName("card_monitor").trigger(**trigger).start()
     )
 
