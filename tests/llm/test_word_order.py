@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import quality, word_order
+from ledgerflow.llm import lm_scoring, quality, word_order
 from ledgerflow.llm.arrays import text_chunks
 
 
@@ -45,3 +45,17 @@ def test_rare_words_share_one_place(spark):
     token, before, _ = model.vocabulary.tokens(chunk)
     assert token[1] == token[2] == before[2] == word_order.RARE
     assert word_order.RARE not in (token[0], token[3], token[4])
+
+
+def test_pairs_of_common_words_take_little_room(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(300 * rng.random() ** 2)}" for _ in range(200)) for _ in range(2000)]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string").coalesce(1)
+    vocabulary = word_order.train(docs.selectExpr("text", "'xx' AS lang")).vocabulary
+    sent = lm_scoring.count_pairs(docs, "text", 3, vocabulary.tokens).collect()
+    counted = [lm_scoring.unpacked(bytes(x.pairs)) for x in sent]
+    assert sum(int(n.sum()) for *_, n in counted) == 201 * len(texts)
+    # Every pair is sent once, in three bytes at most.
+    pairs = {(shard.shard, *pair) for shard, (before, token, _) in zip(sent, counted) for pair in zip(before.tolist(), token.tolist())}
+    assert len(pairs) == sum(len(n) for *_, n in counted) > 30_000
+    assert sum(len(x.pairs) for x in sent) < 3 * len(pairs)
