@@ -33,16 +33,20 @@ BY_BLOCK = ("block_state", "block_fees", "block_alerts")
 GROWING = ("fetches", "transactions", "page_fee_stats", "rejects")
 
 
-def _decisions(store: BatchStore, pages: DataFrame) -> DataFrame:
-    """What becomes of each fetch of a batch, with the figures of its page.
+def _page_figures(pages: DataFrame) -> DataFrame:
+    """The checks and figures of each fetch, without its transactions."""
+    return P.page_checks(pages).select(
+        "fetch_id", "received_at", "reason", "block_height", "page", "page_total",
+        F.size("data.list").alias("n_txs"), *P.fee_columns(F.col("data.list")),
+    )
+
+
+def _decisions(store: BatchStore, checked: DataFrame) -> DataFrame:
+    """What becomes of each fetch of a batch, given its :func:`_page_figures`.
 
     A kept page is looked up among the stored pages of the batch's range of heights
     only, so old files are skipped.
     """
-    checked = P.page_checks(pages).select(
-        "fetch_id", "received_at", "reason", "block_height", "page", "page_total",
-        F.size("data.list").alias("n_txs"), *P.fee_columns(F.col("data.list")),
-    )
     accepted = checked.where("reason IS NULL")
     low, high = accepted.agg(F.min("block_height"), F.max("block_height")).first()
     seen = store.read("fetches", FETCHES).where(
@@ -99,10 +103,16 @@ def store_batch(store: BatchStore, pages: DataFrame, number: int) -> None:
     if store.has(number):
         return
     batch = store.begin(number)
-    decided = batch.write("decisions", _decisions(store, pages))
+    # Looked at several times, so the pages are read for them once.
+    checked = _page_figures(pages).persist()
+    try:
+        decided = batch.write("decisions", _decisions(store, checked))
+    finally:
+        checked.unpersist()
     kept = decided.where("outcome = 'kept'")
     lists = P.accepted_fetches(pages).join(checked_broadcast(kept.select("fetch_id")), "fetch_id", "left_semi")
-    stored = batch.write("transactions", P.normalize_transactions(lists))
+    # A few large files may bring all pages: dealt out anew, every core gets its share of them.
+    stored = batch.write("transactions", P.normalize_transactions(lists.repartition("fetch_id")))
     fetches = _account(batch, decided, stored)
     batch.write("rejects", decided.where("reason IS NOT NULL").select("fetch_id", "received_at", "reason"))
     new_stats = batch.write("page_fee_stats", kept.select("block_height", "page", "n", "total_fees", "avg_fee"))
